@@ -45,23 +45,38 @@ def top_level_kind(text: Column) -> Column:
     )
 
 
+# Kind of a variant value from the leading word of its type name; DECIMAL needs its scale.
+TYPE_NAME_KINDS = {
+    "VOID": "null",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "TINYINT": "integer",
+    "SMALLINT": "integer",
+    "INT": "integer",
+    "BIGINT": "integer",
+    "FLOAT": "float",
+    "DOUBLE": "float",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
+
+
+def kind_of_type_name(t: Column) -> Column:
+    """JSON kind from a ``schema_of_variant`` type name."""
+    lookup = F.create_map(*[F.lit(x) for kv in TYPE_NAME_KINDS.items() for x in kv])
+    base = F.regexp_extract(t, r"^([A-Z]+)", 1)
+    return F.when(base == "DECIMAL", F.when(t.endswith(",0)"), F.lit("integer")).otherwise(F.lit("float"))).otherwise(
+        F.try_element_at(lookup, base)
+    )
+
+
 def variant_kind(v: Column) -> Column:
     """JSON kind of a variant value: string, integer, float, boolean, object, array or null.
 
     A SQL null (absent path) gives null. Integers are numbers written without fraction or
     exponent, which the parser stores as integral types or as a decimal of scale zero.
     """
-    t = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None))
-        .when(t == "VOID", F.lit("null"))
-        .when(t == "STRING", F.lit("string"))
-        .when(t == "BOOLEAN", F.lit("boolean"))
-        .when(t.isin(*INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("integer"))
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("float"))
-        .when(t.startswith("OBJECT"), F.lit("object"))
-        .when(t.startswith("ARRAY"), F.lit("array"))
-    )
+    return kind_of_type_name(F.schema_of_variant(v))
 
 
 def _at(v: Column, path: str) -> Column:
