@@ -7,8 +7,6 @@ own NFKC form and never leaves the JVM.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,15 +21,26 @@ MENTION = WORD_BEFORE + r"@([A-Za-z0-9_]+)"
 RETWEET_PREFIX = r"^rt @[A-Za-z0-9_]+: ?"
 
 
-@F.pandas_udf("string")
-def _nfkc_udf(s: pd.Series) -> pd.Series:
-    return s.map(lambda x: unicodedata.normalize("NFKC", x) if isinstance(x, str) else x)
+def _make_nfkc_udf():
+    # Built in a closure so workers receive the function itself and need not import this package.
+    def normalise(s: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return s.map(lambda x: unicodedata.normalize("NFKC", x) if isinstance(x, str) else x)
+
+    return F.pandas_udf(normalise, "string")
+
+
+_NFKC_UDF = None
 
 
 def nfkc(text: Column) -> Column:
     """NFKC form of ``text``; ASCII strings pass through without leaving the JVM."""
+    global _NFKC_UDF
+    if _NFKC_UDF is None:
+        _NFKC_UDF = _make_nfkc_udf()
     ascii_only = text.rlike(r"^[\x00-\x7F]*$")
-    return F.coalesce(_nfkc_udf(F.when(~ascii_only, text)), text)
+    return F.coalesce(_NFKC_UDF(F.when(~ascii_only, text)), text)
 
 
 def folded(text: Column) -> Column:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from poststream.functions import text as TX
 
 
-def first_user(includes: Column = F.col("includes")) -> Column:
+def first_user(includes: Column | None = None) -> Column:
     """The first included user, null when ``includes`` or its user list is null or empty."""
+    if includes is None:
+        includes = F.col("includes")
     return F.get(includes.getField("users"), 0)
 
 

@@ -35,3 +35,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` under the shared checkpoint folder, cutting its lineage.
+
+    Iterative jobs call this every few rounds so a lost executor recomputes from the last
+    checkpoint, not from the start. With no ``spark.checkpoint.dir`` on a local-mode session
+    (tests, a laptop) a fresh scratch folder is made; on a cluster the setting is required.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
+        elif sc.master.startswith("local"):
+            import tempfile
+
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="poststream-checkpoints-"))
+        else:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    return df.checkpoint(eager=True)
