@@ -23,3 +23,25 @@ def counts_table_gaps(spark: SparkSession, root: str) -> DataFrame:
 def counts_backfill_merge(spark: SparkSession, root: str) -> DataFrame:
     recomputed = delivery.posts_per_minute(read_post_messages(spark, root))
     return counts_table.merge_counts(read_minute_counts(spark, root), recomputed)
+
+
+# DuckDB statements of what the counts-table queries return, over the tables as views.
+COUNTS_TABLE_FINAL_SQL = """
+SELECT timestamp, max(CAST(num_tweets AS BIGINT)) AS num_tweets, count(*) AS panes
+FROM minute_counts
+GROUP BY timestamp
+"""
+
+COUNTS_TABLE_HOURLY_SQL = """
+WITH final AS (
+    SELECT timezone('UTC', strptime(timestamp, '%Y-%m-%dT%H:%M:%S')) AS minute,
+           max(CAST(num_tweets AS BIGINT)) AS n
+    FROM minute_counts GROUP BY timestamp
+)
+SELECT 'hour' AS grain, date_trunc('hour', minute) AS period, CAST(sum(n) AS BIGINT) AS posts,
+       count(*) AS minutes, max(n) AS peak
+FROM final GROUP BY 2
+UNION ALL
+SELECT 'day', date_trunc('day', minute), CAST(sum(n) AS BIGINT), count(*), max(n)
+FROM final GROUP BY 2
+"""

@@ -88,3 +88,101 @@ def enrich_messages_with_authors(spark: SparkSession, root: str) -> DataFrame:
 
 def author_sessions(spark: SparkSession, root: str) -> DataFrame:
     return authors.author_sessions(read_post_messages(spark, root))
+
+
+# DuckDB statements of what the feed queries return, over the tables as views.
+FEED_ERRORS_SQL = """
+SELECT source_file, line_no, received_at, CAST(i AS INTEGER) AS position,
+       errors[i + 1].title AS title, errors[i + 1].detail AS detail,
+       errors[i + 1].resource_id AS resource_id, errors[i + 1].type AS type,
+       data IS NOT NULL AS has_post
+FROM (SELECT *, unnest(range(len(errors))) AS i FROM feed_responses WHERE errors IS NOT NULL)
+"""
+
+FEED_ERROR_SUMMARY_SQL = """
+WITH e AS (
+    SELECT source_file, line_no, received_at, data IS NOT NULL AS has_post, errors[i + 1].title AS title
+    FROM (SELECT *, unnest(range(len(errors))) AS i FROM feed_responses WHERE errors IS NOT NULL)
+)
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, title, has_post, count(*) AS errors,
+       count(DISTINCT (source_file, line_no)) AS responses
+FROM e GROUP BY 1, 2, 3
+"""
+
+UNWRAP_POSTS_SQL = """
+SELECT data.id AS id, data.text AS text, data.author_id AS author_id, data.created_at AS created_at,
+       data.lang AS lang, data.possibly_sensitive AS possibly_sensitive,
+       data.organic_metrics.like_count AS like_count,
+       data.non_public_metrics.impression_count AS impression_count,
+       CAST(coalesce(len(data.referenced_tweets), 0) AS INTEGER) AS n_references,
+       includes.users[1].id AS user_id, includes.users[1].username AS username
+FROM feed_responses WHERE data IS NOT NULL
+"""
+
+EXPAND_AUTHORS_SQL = """
+WITH r AS (
+    SELECT data.id AS post_id, data.author_id AS author_id, includes.users AS users,
+           list_position(list_transform(includes.users, lambda u: u.id), data.author_id) AS pos
+    FROM feed_responses WHERE data IS NOT NULL AND data.author_id IS NOT NULL
+)
+SELECT post_id, author_id, users[pos].username AS username, users[pos].verified AS verified,
+       users[pos].public_metrics.followers_count AS followers_count, coalesce(pos = 1, false) AS author_first
+FROM r
+"""
+
+RESPONSE_USER_MISMATCH_SQL = """
+WITH r AS (
+    SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, includes.users AS users,
+           list_position(list_transform(includes.users, lambda u: u.id), data.author_id) AS pos
+    FROM feed_responses WHERE data IS NOT NULL
+)
+SELECT day,
+       CASE WHEN users IS NULL OR len(users) = 0 THEN 'no_users'
+            WHEN pos = 1 THEN 'author_first'
+            WHEN pos > 1 THEN 'author_later'
+            ELSE 'author_absent' END AS match_case,
+       count(*) AS responses
+FROM r GROUP BY 1, 2
+"""
+
+DEDUP_FEED_RESPONSES_SQL = """
+SELECT data.id AS post_id,
+       arg_min(source_file, (received_at, source_file, line_no)) AS source_file,
+       arg_min(line_no, (received_at, source_file, line_no)) AS line_no,
+       min(received_at) AS received_at,
+       count(*) AS landings
+FROM feed_responses WHERE data.id IS NOT NULL
+GROUP BY data.id
+"""
+
+EXPAND_REFERENCES_SQL = """
+WITH known AS (
+    SELECT data.id AS ref_id, arg_max_null(data.author_id, (received_at, source_file, line_no)) AS ref_author_id
+    FROM feed_responses WHERE data.id IS NOT NULL GROUP BY data.id
+),
+refs AS (
+    SELECT data.id AS post_id, CAST(i AS INTEGER) AS position,
+           data.referenced_tweets[i + 1].type AS ref_type, data.referenced_tweets[i + 1].id AS ref_id
+    FROM (SELECT *, unnest(range(len(data.referenced_tweets))) AS i
+          FROM feed_responses WHERE data IS NOT NULL AND data.referenced_tweets IS NOT NULL)
+)
+SELECT r.post_id, r.position, r.ref_type, r.ref_id, k.ref_id IS NOT NULL AS resolved, k.ref_author_id
+FROM refs r LEFT JOIN known k ON r.ref_id = k.ref_id
+"""
+
+AUTHOR_PROFILE_LATEST_SQL = """
+WITH ranked AS (
+    SELECT *, (observed_at, public_metrics.followers_count IS NOT NULL, public_metrics.followers_count,
+               username, name, location IS NOT NULL, location, verified IS NOT NULL, verified) AS k
+    FROM author_profiles
+)
+SELECT id,
+       arg_max_null(username, k) AS username,
+       arg_max_null(name, k) AS name,
+       arg_max_null(location, k) AS location,
+       arg_max_null(verified, k) AS verified,
+       arg_max_null(public_metrics.followers_count, k) AS followers_count,
+       max(observed_at) AS observed_at,
+       count(*) AS snapshots
+FROM ranked GROUP BY id
+"""

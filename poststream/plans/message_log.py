@@ -99,3 +99,90 @@ def message_log_to_minute_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def dropped_rows_by_window(spark: SparkSession, root: str) -> DataFrame:
     return lateness.dropped_rows_by_window(lateness.lateness_labels(read_post_messages(spark, root)))
+
+
+# DuckDB statements of what the message-log queries return, over the tables as views. A
+# payload is valid when it decodes as UTF-8, DuckDB's reader accepts it, and, outside string
+# literals, it holds no NaN or Infinity and no comma before a closing bracket (which that
+# reader tolerates but strict JSON does not).
+VALID_MESSAGES_SQL = """
+decoded AS (SELECT *, try(decode(value)) AS s FROM post_messages),
+checked AS (
+    SELECT *, s IS NOT NULL AND coalesce(json_valid(s), false)
+              AND NOT regexp_matches(regexp_replace(s, '"(\\\\.|[^"\\\\])*"', '""', 'g'),
+                                     '(NaN|Infinity|,[ \\t\\n\\r]*[\\]}])') AS valid
+    FROM decoded
+)
+"""
+
+POSTS_PER_MINUTE_SQL = f"""
+WITH {VALID_MESSAGES_SQL}
+SELECT strftime(date_trunc('minute', timezone('UTC', publish_time)), '%Y-%m-%dT%H:%M:%S') AS timestamp,
+       CAST(count(*) AS VARCHAR) AS num_tweets
+FROM checked WHERE valid GROUP BY 1
+"""
+
+PARSED_MESSAGES_SQL = f"""
+WITH {VALID_MESSAGES_SQL}
+SELECT message_id, publish_time, received_at,
+       CASE json_type(s) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+            WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS kind
+FROM checked WHERE valid
+"""
+
+DEAD_LETTER_ROUTING_SQL = f"""
+WITH {VALID_MESSAGES_SQL}
+SELECT message_id, CASE WHEN s IS NULL THEN 'invalid_utf8' ELSE 'invalid_json' END AS reason,
+       date_trunc('minute', publish_time) AS window_start, value AS payload_bytes
+FROM checked WHERE NOT valid
+"""
+
+DISTINCT_AUTHORS_PER_MINUTE_SQL = f"""
+WITH {VALID_MESSAGES_SQL}
+SELECT date_trunc('minute', publish_time) AS minute, count(*) AS deliveries,
+       count(DISTINCT attributes['author_id']) AS authors
+FROM checked WHERE valid GROUP BY 1
+"""
+
+DEAD_LETTER_SUMMARY_HOURLY_SQL = f"""
+WITH {VALID_MESSAGES_SQL},
+hours AS (SELECT date_trunc('hour', publish_time) AS hour, count(*) AS messages FROM checked GROUP BY 1)
+SELECT date_trunc('hour', publish_time) AS hour,
+       CASE WHEN s IS NULL THEN 'invalid_utf8' ELSE 'invalid_json' END AS reason,
+       count(*) AS dead_letters, any_value(h.messages) AS messages,
+       count(*) / any_value(h.messages) AS share
+FROM checked JOIN hours h ON date_trunc('hour', checked.publish_time) = h.hour
+WHERE NOT valid GROUP BY 1, 2
+"""
+
+DEDUP_MESSAGES_SQL = """
+SELECT message_id,
+       arg_min(publish_time, (received_at, publish_time)) AS publish_time,
+       min(received_at) AS received_at,
+       count(*) AS deliveries
+FROM post_messages GROUP BY message_id
+"""
+
+ARRIVAL_DELAY_STATS_SQL = """
+WITH d AS (
+    SELECT date_trunc('hour', publish_time) AS hour,
+           (epoch_us(received_at) - epoch_us(publish_time)) / 1000000.0 AS delay
+    FROM post_messages
+)
+SELECT hour, count(*) AS messages,
+       quantile_disc(delay, 0.50) AS p50, quantile_disc(delay, 0.95) AS p95,
+       quantile_disc(delay, 0.99) AS p99, max(delay) AS max_delay,
+       count(*) FILTER (WHERE delay > 600) AS over_600s
+FROM d GROUP BY hour
+"""
+
+SLIDING_WINDOW_COUNTS_SQL = f"""
+WITH {VALID_MESSAGES_SQL},
+starts AS (
+    SELECT date_trunc('minute', publish_time) - to_minutes(k) AS window_start, attributes['author_id'] AS author_id
+    FROM checked, range(5) t(k) WHERE valid
+)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS posts,
+       count(DISTINCT author_id) AS authors
+FROM starts GROUP BY 1
+"""

@@ -1,0 +1,72 @@
+"""Each query with a SQL statement of its result is compared with DuckDB on the same tables."""
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import pytest
+
+from poststream.plans import counts_table, feed, message_log
+
+PAIRS = [
+    (counts_table.counts_table_final, counts_table.COUNTS_TABLE_FINAL_SQL),
+    (counts_table.counts_table_hourly, counts_table.COUNTS_TABLE_HOURLY_SQL),
+    (feed.feed_errors, feed.FEED_ERRORS_SQL),
+    (feed.feed_error_summary, feed.FEED_ERROR_SUMMARY_SQL),
+    (feed.unwrap_posts, feed.UNWRAP_POSTS_SQL),
+    (feed.expand_authors, feed.EXPAND_AUTHORS_SQL),
+    (feed.response_user_mismatch, feed.RESPONSE_USER_MISMATCH_SQL),
+    (feed.dedup_feed_responses, feed.DEDUP_FEED_RESPONSES_SQL),
+    (feed.expand_references, feed.EXPAND_REFERENCES_SQL),
+    (feed.author_profile_latest, feed.AUTHOR_PROFILE_LATEST_SQL),
+    (message_log.posts_per_minute, message_log.POSTS_PER_MINUTE_SQL),
+    (message_log.parsed_messages, message_log.PARSED_MESSAGES_SQL),
+    (message_log.dead_letter_routing, message_log.DEAD_LETTER_ROUTING_SQL),
+    (message_log.distinct_authors_per_minute, message_log.DISTINCT_AUTHORS_PER_MINUTE_SQL),
+    (message_log.dead_letter_summary_hourly, message_log.DEAD_LETTER_SUMMARY_HOURLY_SQL),
+    (message_log.dedup_messages, message_log.DEDUP_MESSAGES_SQL),
+    (message_log.arrival_delay_stats, message_log.ARRIVAL_DELAY_STATS_SQL),
+    (message_log.sliding_window_counts, message_log.SLIDING_WINDOW_COUNTS_SQL),
+]
+
+TABLES = ["post_messages", "feed_responses", "author_profiles", "stream_rules", "raw_schema_fields", "minute_counts"]
+
+
+def normalise(value):
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value.isoformat()
+    if isinstance(value, (float, decimal.Decimal)):
+        f = float(value)
+        return None if math.isnan(f) else round(f, 9)
+    if isinstance(value, (bytes, bytearray, memoryview)):
+        return bytes(value)
+    return value
+
+
+def as_rows(rows):
+    out = [tuple(normalise(v) for v in r) for r in rows]
+    return sorted(out, key=lambda t: tuple((v is None, str(v)) for v in t))
+
+
+def duckdb_rows(root, sql):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(root, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).fetchall()
+
+
+@pytest.mark.parametrize("query,sql", PAIRS, ids=[q.__name__ for q, _ in PAIRS])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_query_matches_sql(spark, data_root, query, sql, scale):
+    root = os.path.join(data_root, scale)
+    got = as_rows(query(spark, root).collect())
+    want = as_rows(duckdb_rows(root, sql))
+    assert len(got) == len(want)
+    assert got == want
