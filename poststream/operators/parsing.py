@@ -19,6 +19,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``payload`` is the parsed value (a JSON null parses to a variant null), ``kind`` the kind of
     the top-level value (object, array, string, number, boolean or null).
     """
+    if {"valid", "reason", "kind", "payload"}.issubset(messages.columns):
+        return messages
     text = P.payload_text(F.col("value"))
     decoded = messages.withColumn("text", text)
     wrapped = P.wrapped_value(F.col("text"))
