@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poststream.functions import payload as P
+from poststream.operators.partitioning import SPREAD_COLUMN, after_spread, spread
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     if {"valid", "reason", "kind", "payload"}.issubset(messages.columns):
         return messages
     text = P.payload_text(F.col("value"))
-    decoded = messages.withColumn("text", text)
+    decoded = spread(messages).withColumn("text", text)
     wrapped = P.wrapped_value(F.col("text"))
     valid = P.is_single_json_value(F.col("text"))
     decoded = decoded.withColumn("valid", valid).withColumn(
@@ -37,14 +38,21 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload is UTF-8 holding one strict JSON value, with their kind."""
-    return decode_messages(messages).filter(F.col("valid"))
+    decoded = decode_messages(messages)
+    if SPREAD_COLUMN in decoded.columns:
+        return decoded.filter(after_spread(F.col("valid"))).drop(SPREAD_COLUMN)
+    return decoded.filter(F.col("valid"))
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
     """The complement of :func:`parsed_messages`, with the reason and the payload untouched."""
+    decoded = decode_messages(messages)
+    invalid = ~F.col("valid")
+    if SPREAD_COLUMN in decoded.columns:
+        invalid = after_spread(invalid)
     return (
-        decode_messages(messages)
-        .filter(~F.col("valid"))
+        decoded
+        .filter(invalid)
         .select(
             "message_id",
             "reason",

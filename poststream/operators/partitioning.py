@@ -1,0 +1,29 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SPREAD_COLUMN = "_task"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its plan gives fewer partitions than cores.
+
+    Payload decoding is CPU-bound per row; a small table stored as one Parquet row group would
+    otherwise decode in a single task. A large table already scans into many partitions and is
+    returned unchanged, as is a stream. The added ``_task`` column holds the task a row landed
+    in; filters that reference it (see :func:`after_spread`) stay above the repartition instead
+    of being pushed below it by the optimizer, so decoding really runs in parallel.
+    """
+    if not df.isStreaming:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores).withColumn(SPREAD_COLUMN, F.spark_partition_id())
+    return df.withColumn(SPREAD_COLUMN, F.lit(0))
+
+
+def after_spread(condition: Column) -> Column:
+    """``condition``, pinned above the spread of :func:`spread`."""
+    return condition & (F.col(SPREAD_COLUMN) >= 0)
