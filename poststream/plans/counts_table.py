@@ -34,14 +34,24 @@ GROUP BY timestamp
 
 COUNTS_TABLE_HOURLY_SQL = """
 WITH final AS (
-    SELECT timezone('UTC', strptime(timestamp, '%Y-%m-%dT%H:%M:%S')) AS minute,
+    SELECT strptime(timestamp, '%Y-%m-%dT%H:%M:%S') AT TIME ZONE 'UTC' AS minute,
            max(CAST(num_tweets AS BIGINT)) AS n
     FROM minute_counts GROUP BY timestamp
 )
-SELECT 'hour' AS grain, date_trunc('hour', minute) AS period, CAST(sum(n) AS BIGINT) AS posts,
+SELECT 'hour' AS grain, date_trunc('hour', minute AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS period, CAST(sum(n) AS BIGINT) AS posts,
        count(*) AS minutes, max(n) AS peak
 FROM final GROUP BY 2
 UNION ALL
-SELECT 'day', date_trunc('day', minute), CAST(sum(n) AS BIGINT), count(*), max(n)
+SELECT 'day', date_trunc('day', minute AT TIME ZONE 'UTC') AT TIME ZONE 'UTC', CAST(sum(n) AS BIGINT), count(*),
+       max(n)
 FROM final GROUP BY 2
 """
+
+COUNTS_TABLE_GAPS_SQL = """
+WITH present AS (
+    SELECT DISTINCT CAST(epoch(strptime(timestamp, '%Y-%m-%dT%H:%M:%S')) AS BIGINT) // 60 AS m FROM minute_counts
+),
+nexts AS (SELECT m, lead(m) OVER (ORDER BY m) AS nx FROM present)
+SELECT to_timestamp((m + 1) * 60) AS gap_start, to_timestamp((nx - 1) * 60) AS gap_end, nx - m - 1 AS missing_minutes
+FROM nexts WHERE nx - m - 1 >= 30
+"""

@@ -104,7 +104,7 @@ WITH e AS (
     SELECT source_file, line_no, received_at, data IS NOT NULL AS has_post, errors[i + 1].title AS title
     FROM (SELECT *, unnest(range(len(errors))) AS i FROM feed_responses WHERE errors IS NOT NULL)
 )
-SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, title, has_post, count(*) AS errors,
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, title, has_post, count(*) AS errors,
        count(DISTINCT (source_file, line_no)) AS responses
 FROM e GROUP BY 1, 2, 3
 """
@@ -132,7 +132,7 @@ FROM r
 
 RESPONSE_USER_MISMATCH_SQL = """
 WITH r AS (
-    SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, includes.users AS users,
+    SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, includes.users AS users,
            list_position(list_transform(includes.users, lambda u: u.id), data.author_id) AS pos
     FROM feed_responses WHERE data IS NOT NULL
 )
@@ -186,3 +186,37 @@ SELECT id,
        count(*) AS snapshots
 FROM ranked GROUP BY id
 """
+
+AUTHOR_PROFILE_HISTORY_SQL = """
+WITH triples AS (SELECT DISTINCT id, observed_at, username, location FROM author_profiles),
+ordered AS (
+    SELECT *, lag(username) OVER w AS prev_user, lag(location) OVER w AS prev_loc, row_number() OVER w AS rn
+    FROM triples
+    WINDOW w AS (PARTITION BY id ORDER BY observed_at, username NULLS FIRST, location NULLS FIRST)
+),
+starts AS (
+    SELECT * FROM ordered
+    WHERE rn = 1 OR prev_user IS DISTINCT FROM username OR prev_loc IS DISTINCT FROM location
+)
+SELECT id, username, location, observed_at AS valid_from,
+       lead(observed_at) OVER (PARTITION BY id ORDER BY observed_at, username NULLS FIRST, location NULLS FIRST)
+           AS valid_to
+FROM starts
+"""
+
+FOLLOWER_GROWTH_SQL = """
+WITH s AS (
+    SELECT id,
+           arg_min_null(public_metrics.followers_count,
+                        (observed_at, coalesce(-public_metrics.followers_count, 9223372036854775807))) AS first_followers,
+           min(observed_at) AS first_at,
+           arg_max_null(public_metrics.followers_count,
+                        (observed_at, public_metrics.followers_count IS NOT NULL, public_metrics.followers_count))
+               AS last_followers,
+           max(observed_at) AS last_at
+    FROM author_profiles GROUP BY id
+)
+SELECT id, first_followers, last_followers, last_followers - first_followers AS growth,
+       (epoch_us(last_at) - epoch_us(first_at)) / 86400000000.0 AS days
+FROM s WHERE first_followers IS NOT NULL OR last_followers IS NOT NULL
+"""

@@ -133,25 +133,25 @@ FROM checked WHERE valid
 DEAD_LETTER_ROUTING_SQL = f"""
 WITH {VALID_MESSAGES_SQL}
 SELECT message_id, CASE WHEN s IS NULL THEN 'invalid_utf8' ELSE 'invalid_json' END AS reason,
-       date_trunc('minute', publish_time) AS window_start, value AS payload_bytes
+       (date_trunc('minute', publish_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC') AS window_start, value AS payload_bytes
 FROM checked WHERE NOT valid
 """
 
 DISTINCT_AUTHORS_PER_MINUTE_SQL = f"""
 WITH {VALID_MESSAGES_SQL}
-SELECT date_trunc('minute', publish_time) AS minute, count(*) AS deliveries,
+SELECT (date_trunc('minute', publish_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC') AS minute, count(*) AS deliveries,
        count(DISTINCT attributes['author_id']) AS authors
 FROM checked WHERE valid GROUP BY 1
 """
 
 DEAD_LETTER_SUMMARY_HOURLY_SQL = f"""
 WITH {VALID_MESSAGES_SQL},
-hours AS (SELECT date_trunc('hour', publish_time) AS hour, count(*) AS messages FROM checked GROUP BY 1)
-SELECT date_trunc('hour', publish_time) AS hour,
+hours AS (SELECT (date_trunc('hour', publish_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC') AS hour, count(*) AS messages FROM checked GROUP BY 1)
+SELECT (date_trunc('hour', publish_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC') AS hour,
        CASE WHEN s IS NULL THEN 'invalid_utf8' ELSE 'invalid_json' END AS reason,
        count(*) AS dead_letters, any_value(h.messages) AS messages,
        count(*) / any_value(h.messages) AS share
-FROM checked JOIN hours h ON date_trunc('hour', checked.publish_time) = h.hour
+FROM checked JOIN hours h ON (date_trunc('hour', checked.publish_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC') = h.hour
 WHERE NOT valid GROUP BY 1, 2
 """
 
@@ -165,7 +165,7 @@ FROM post_messages GROUP BY message_id
 
 ARRIVAL_DELAY_STATS_SQL = """
 WITH d AS (
-    SELECT date_trunc('hour', publish_time) AS hour,
+    SELECT (date_trunc('hour', publish_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC') AS hour,
            (epoch_us(received_at) - epoch_us(publish_time)) / 1000000.0 AS delay
     FROM post_messages
 )
@@ -179,10 +179,57 @@ FROM d GROUP BY hour
 SLIDING_WINDOW_COUNTS_SQL = f"""
 WITH {VALID_MESSAGES_SQL},
 starts AS (
-    SELECT date_trunc('minute', publish_time) - to_minutes(k) AS window_start, attributes['author_id'] AS author_id
+    SELECT (date_trunc('minute', publish_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC') - to_minutes(k) AS window_start, attributes['author_id'] AS author_id
     FROM checked, range(5) t(k) WHERE valid
 )
 SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS posts,
        count(DISTINCT author_id) AS authors
 FROM starts GROUP BY 1
 """
+
+LATENESS_LABELS_SQL = f"""
+WITH {VALID_MESSAGES_SQL},
+marked AS (
+    SELECT *, max(publish_time) OVER (ORDER BY received_at
+                                      RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS w,
+           date_trunc('minute', publish_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start
+    FROM checked
+)
+SELECT message_id, publish_time, received_at, window_start,
+       CASE WHEN w IS NULL OR w < window_start + INTERVAL 60 SECOND THEN 'on_time'
+            WHEN w < window_start + INTERVAL 660 SECOND THEN 'late'
+            ELSE 'dropped' END AS label
+FROM marked WHERE valid
+"""
+
+COUNT_PANES_SQL = f"""
+WITH labels AS ({LATENESS_LABELS_SQL}),
+windows AS (SELECT window_start, count(*) FILTER (WHERE label = 'on_time') AS on_time FROM labels GROUP BY 1),
+late AS (
+    SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY received_at, message_id) AS k
+    FROM labels WHERE label = 'late'
+)
+SELECT strftime(window_start AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') AS timestamp, 'ON_TIME' AS timing,
+       0 AS pane_index, CAST(on_time AS VARCHAR) AS num_tweets
+FROM windows WHERE on_time > 0
+UNION ALL
+SELECT strftime(l.window_start AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S'), 'LATE',
+       CAST(l.k - 1 + CASE WHEN w.on_time > 0 THEN 1 ELSE 0 END AS INTEGER), CAST(w.on_time + l.k AS VARCHAR)
+FROM late l JOIN windows w ON l.window_start = w.window_start
+"""
+
+MESSAGE_LOG_TO_MINUTE_COUNTS_SQL = f"""
+WITH labels AS ({LATENESS_LABELS_SQL})
+SELECT strftime(window_start AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') AS timestamp,
+       CAST(count(*) AS VARCHAR) AS num_tweets
+FROM labels WHERE label <> 'dropped' GROUP BY window_start
+"""
+
+DROPPED_ROWS_BY_WINDOW_SQL = f"""
+WITH labels AS ({LATENESS_LABELS_SQL})
+SELECT window_start AS minute, count(*) AS all_rows,
+       count(*) FILTER (WHERE label <> 'dropped') AS counted,
+       count(*) FILTER (WHERE label = 'dropped') AS dropped,
+       count(*) FILTER (WHERE label = 'late') AS late
+FROM labels GROUP BY window_start HAVING count(*) FILTER (WHERE label = 'dropped') > 0
+"""

@@ -28,6 +28,13 @@ PAIRS = [
     (message_log.dedup_messages, message_log.DEDUP_MESSAGES_SQL),
     (message_log.arrival_delay_stats, message_log.ARRIVAL_DELAY_STATS_SQL),
     (message_log.sliding_window_counts, message_log.SLIDING_WINDOW_COUNTS_SQL),
+    (message_log.lateness_labels, message_log.LATENESS_LABELS_SQL),
+    (message_log.count_panes, message_log.COUNT_PANES_SQL),
+    (message_log.message_log_to_minute_counts, message_log.MESSAGE_LOG_TO_MINUTE_COUNTS_SQL),
+    (message_log.dropped_rows_by_window, message_log.DROPPED_ROWS_BY_WINDOW_SQL),
+    (counts_table.counts_table_gaps, counts_table.COUNTS_TABLE_GAPS_SQL),
+    (feed.author_profile_history, feed.AUTHOR_PROFILE_HISTORY_SQL),
+    (feed.follower_growth, feed.FOLLOWER_GROWTH_SQL),
 ]
 
 TABLES = ["post_messages", "feed_responses", "author_profiles", "stream_rules", "raw_schema_fields", "minute_counts"]
@@ -55,7 +62,7 @@ def duckdb_rows(root, sql):
     import duckdb
 
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'Asia/Kolkata'")  # results must not depend on the session zone
     for name in TABLES:
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
