@@ -220,3 +220,56 @@ SELECT id, first_followers, last_followers, last_followers - first_followers AS
        (epoch_us(last_at) - epoch_us(first_at)) / 86400000000.0 AS days
 FROM s WHERE first_followers IS NOT NULL OR last_followers IS NOT NULL
 """
+
+AUTHOR_SESSIONS_SQL = """
+WITH decoded AS (SELECT *, try(decode(value)) AS s FROM post_messages),
+checked AS (
+    SELECT *, s IS NOT NULL AND coalesce(json_valid(s), false)
+              AND NOT regexp_matches(regexp_replace(s, '"(\\\\.|[^"\\\\])*"', '""', 'g'),
+                                     '(NaN|Infinity|,[ \\t\\n\\r]*[\\]}])') AS valid
+    FROM decoded
+),
+firsts AS (
+    SELECT message_id,
+           arg_min({'p': publish_time, 'v': valid, 'a': attributes['author_id']}, received_at) AS r
+    FROM checked GROUP BY message_id
+),
+rows AS (SELECT message_id, r.p AS publish_time, r.a AS author_id FROM firsts WHERE r.v AND r.a IS NOT NULL),
+flagged AS (
+    SELECT *, CASE WHEN lag(publish_time) OVER w IS NULL
+                     OR publish_time > lag(publish_time) OVER w + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS st
+    FROM rows WINDOW w AS (PARTITION BY author_id ORDER BY publish_time, message_id)
+),
+numbered AS (
+    SELECT *, sum(st) OVER (PARTITION BY author_id ORDER BY publish_time, message_id ROWS UNBOUNDED PRECEDING) AS sid
+    FROM flagged
+)
+SELECT author_id, min(publish_time) AS session_start, max(publish_time) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS messages
+FROM numbered GROUP BY author_id, sid
+"""
+
+POSTS_WITH_AUTHOR_PROFILE_ASOF_SQL = """
+WITH posts AS (
+    SELECT data.id AS post_id, data.author_id AS author_id, try_cast(data.created_at AS TIMESTAMPTZ) AS t
+    FROM feed_responses WHERE data.id IS NOT NULL AND data.author_id IS NOT NULL
+),
+timeline AS (
+    SELECT post_id, author_id, t, 1 AS side, NULL AS f, NULL AS u, NULL AS snap FROM posts WHERE t IS NOT NULL
+    UNION ALL
+    SELECT NULL, id, observed_at, 0, public_metrics.followers_count, username,
+           {'username': username, 'followers_count': public_metrics.followers_count, 'observed_at': observed_at}
+    FROM author_profiles
+),
+carried AS (
+    SELECT *, last_value(snap IGNORE NULLS) OVER (
+        PARTITION BY author_id ORDER BY t NULLS FIRST, side, f NULLS FIRST, u NULLS FIRST
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cur
+    FROM timeline
+)
+SELECT post_id, author_id, t AS created_at, cur.username AS username, cur.followers_count AS followers_count,
+       cur.observed_at AS observed_at
+FROM carried WHERE side = 1
+UNION ALL
+SELECT post_id, author_id, NULL, NULL, NULL, NULL FROM posts WHERE t IS NULL
+"""

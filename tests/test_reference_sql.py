@@ -35,6 +35,8 @@ PAIRS = [
     (counts_table.counts_table_gaps, counts_table.COUNTS_TABLE_GAPS_SQL),
     (feed.author_profile_history, feed.AUTHOR_PROFILE_HISTORY_SQL),
     (feed.follower_growth, feed.FOLLOWER_GROWTH_SQL),
+    (feed.author_sessions, feed.AUTHOR_SESSIONS_SQL),
+    (feed.posts_with_author_profile_asof, feed.POSTS_WITH_AUTHOR_PROFILE_ASOF_SQL),
 ]
 
 TABLES = ["post_messages", "feed_responses", "author_profiles", "stream_rules", "raw_schema_fields", "minute_counts"]
@@ -47,7 +49,9 @@ def normalise(value):
         return value.isoformat()
     if isinstance(value, (float, decimal.Decimal)):
         f = float(value)
-        return None if math.isnan(f) else round(f, 9)
+        if math.isnan(f):
+            return None
+        return int(f) if f.is_integer() and abs(f) < 2**53 else round(f, 9)
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
     return value
