@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poststream.functions import payload as P
 from poststream.operators.counts import count_per_minute, minute_of, to_counts_format
 from poststream.operators.parsing import decode_messages, parsed_messages
+from poststream.operators.scan import keyed_scan
 
 QUANTILES = (0.5, 0.9, 0.99)
 
@@ -64,29 +65,32 @@ def arrival_delay_stats(messages: DataFrame) -> DataFrame:
     """Exact nearest-rank delay percentiles per publish hour.
 
     The p-th percentile is the value at rank ``ceil(p * n)`` of the hour's sorted delays. Ranks
-    come from a window over each hour, which sorts and spills like any shuffle, rather than
-    from an aggregate that would hold every distinct value of an hour in memory.
+    come from a :func:`keyed_scan` running count, which splits a burst hour over several tasks
+    rather than sorting it in one, and no aggregate holds an hour's values in memory.
     """
     d = messages.select(
         F.date_trunc("hour", "publish_time").alias("hour"),
         delay_seconds(F.col("received_at"), F.col("publish_time")).alias("delay"),
     )
-    by_hour = Window.partitionBy("hour")
-    ranked = d.withColumn("rank", F.row_number().over(by_hour.orderBy("delay"))).withColumn(
-        "n", F.count(F.lit(1)).over(by_hour)
-    )
-
-    def at(p):
-        return F.max(F.when(F.col("rank") == F.ceil(F.col("n") * F.lit(p)), F.col("delay")))
-
-    return ranked.groupBy("hour").agg(
+    ranked = keyed_scan(d, ["hour"], ["delay"], F.lit(1), "sum", "rank")
+    sizes = d.groupBy("hour").agg(
         F.count(F.lit(1)).alias("messages"),
-        at(0.50).alias("p50"),
-        at(0.95).alias("p95"),
-        at(0.99).alias("p99"),
         F.max("delay").alias("max_delay"),
         F.count(F.when(F.col("delay") > 600, True)).alias("over_600s"),
     )
+    with_n = ranked.join(sizes, "hour")
+
+    def at(p):
+        return F.max(F.when(F.col("rank") == F.ceil(F.col("messages") * F.lit(p)), F.col("delay")))
+
+    picked = with_n.filter(
+        F.col("rank").isin(
+            F.ceil(F.col("messages") * F.lit(0.50)),
+            F.ceil(F.col("messages") * F.lit(0.95)),
+            F.ceil(F.col("messages") * F.lit(0.99)),
+        )
+    ).groupBy("hour").agg(at(0.50).alias("p50"), at(0.95).alias("p95"), at(0.99).alias("p99"))
+    return sizes.join(picked, "hour").select("hour", "messages", "p50", "p95", "p99", "max_delay", "over_600s")
 
 
 def approx_delay_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
