@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from poststream.operators import delivery, lateness, parsing, posts
 from poststream.sources import read_post_messages
