@@ -247,3 +247,172 @@ def rank_bounds(values, q, eps=0.01):
     n = len(s)
     lo, hi = max(0, math.floor((q - eps) * n) - 1), min(n - 1, math.ceil((q + eps) * n))
     return s[lo], s[hi]
+
+
+def trending(table, hours=24, min_posts=5, factor=3.0):
+    per = Counter()
+    for p in table.values():
+        if p["text"] is not None:
+            for t in tags(p["text"]):
+                per[(t, hour(p["first_published"]))] += 1
+    out = {}
+    for (t, h), n in per.items():
+        base = sum(per.get((t, h - dt.timedelta(hours=i)), 0) for i in range(1, hours + 1)) / hours
+        if n >= min_posts and n >= factor * base:
+            out[(t, h)] = (n, base)
+    return out
+
+
+def top_tags(table, k=10):
+    per = Counter()
+    for p in table.values():
+        if p["text"] is not None:
+            for t in tags(p["text"]):
+                per[(day(p["first_published"]), t)] += 1
+    by_day = defaultdict(list)
+    for (d, t), n in per.items():
+        by_day[d].append((-n, t.encode("utf-8"), t))
+    return {(d, r): (t, -n) for d, items in by_day.items() for r, (n, _, t) in enumerate(sorted(items)[:k], 1)}
+
+
+def cooccurrence(table):
+    c = Counter()
+    for p in table.values():
+        if p["text"] is not None:
+            ts = sorted(tags(p["text"]), key=lambda x: x.encode("utf-8"))
+            for i in range(len(ts)):
+                for j in range(i + 1, len(ts)):
+                    c[(ts[i], ts[j])] += 1
+    return {k: v for k, v in c.items() if v >= 2}
+
+
+def cohorts(table):
+    active = defaultdict(set)
+    for p in table.values():
+        if p["author_id"] is not None:
+            active[p["author_id"]].add(day(p["first_published"]))
+    out, size = Counter(), Counter()
+    for a, days in active.items():
+        c = min(days)
+        size[c] += 1
+        for d in days:
+            out[(c, (d - c).days)] += 1
+    return {k: (size[k[0]], v) for k, v in out.items()}
+
+
+def top_authors(rows, table, k=100):
+    per = Counter(p["author_id"] for p in table.values() if p["author_id"] is not None)
+    sent = Counter(r["attributes"].get("author_id") for r in rows if r["valid"])
+    ranked = sorted(per.items(), key=lambda x: (-x[1], x[0]))[:k]
+    return {i: (a, n, sent[a], n / len(table)) for i, (a, n) in enumerate(ranked, 1)}
+
+
+def redelivery(rows):
+    firsts = {}
+    for r in rows:
+        m = r["message_id"]
+        if m not in firsts or r["received_at"] < firsts[m]["received_at"]:
+            firsts[m] = r
+    ids = defaultdict(set)
+    for m, r in firsts.items():
+        pid = r["attributes"].get("id")
+        if pid is not None:
+            ids[pid].add(m)
+    out = defaultdict(lambda: [0, 0, set()])
+    for r in rows:
+        out[hour(r["received_at"])][0] += 1
+    for m, r in firsts.items():
+        o = out[hour(r["received_at"])]
+        o[1] += 1
+        pid = r["attributes"].get("id")
+        if pid is not None and len(ids[pid]) >= 2:
+            o[2].add(pid)
+    return {h: (d, f, d - f, len(s)) for h, (d, f, s) in out.items()}
+
+
+def attribute_mismatch(rows):
+    out = Counter()
+    for r in rows:
+        p, a = r["payload"], r["attributes"]
+        if not r["valid"] or not isinstance(p, dict):
+            problem = "unparsed"
+        elif "id" not in a or "author_id" not in a:
+            problem = "missing_attribute"
+        elif typed(p, "id", "string") is None or a["id"] != p["id"]:
+            problem = "id_mismatch"
+        elif typed(p, "author_id", "string") is None or a["author_id"] != p["author_id"]:
+            problem = "author_mismatch"
+        else:
+            continue
+        out[(r["message_id"], r["publish_time"], problem)] += 1
+    return out
+
+
+def anomalies(rows, history=60):
+    c = Counter()
+    for r in rows:
+        if r["valid"]:
+            c[int(r["publish_time"].timestamp()) // 60] += 1
+    lo = min(c)
+    out = {}
+    for m, n in c.items():
+        if m < lo + history:
+            continue
+        past = [c.get(m - i, 0) for i in range(1, history + 1)]
+        mean = sum(past) / history
+        sd = math.sqrt(max(sum(x * x for x in past) / history - mean * mean, 0.0))
+        if n > mean + 4 * sd and n >= 10:
+            out[m] = (n, mean, sd)
+    return out
+
+
+def key_paths(value, prefix=""):
+    """(path, kind) of every key occurrence; array elements add no key."""
+    if isinstance(value, dict):
+        for k, v in value.items():
+            path = f"{prefix}.{k}" if prefix else k
+            yield path, kind(v)
+            yield from key_paths(v, path)
+    elif isinstance(value, list):
+        for v in value:
+            yield from key_paths(v, prefix)
+
+
+def inferred_paths(rows):
+    n_rows, n_nonnull, kinds = Counter(), Counter(), defaultdict(set)
+    for r in rows:
+        if r["valid"] and isinstance(r["payload"], dict):
+            occ = list(key_paths(r["payload"]))
+            for p in {p for p, _ in occ}:
+                n_rows[p] += 1
+            for p in {p for p, k in occ if k != "null"}:
+                n_nonnull[p] += 1
+            for p, k in occ:
+                if k != "null":
+                    kinds[p].add(k)
+    return {p: (sorted(kinds[p]), n, n - n_nonnull[p]) for p, n in n_rows.items()}
+
+
+def shingles(text, width=3):
+    ws = words(text)
+    if len(ws) < width:
+        return None
+    return {" ".join(ws[i:i + width]) for i in range(len(ws) - width + 1)}
+
+
+def similar_pairs(table, threshold):
+    sets = {pid: shingles(p["text"]) for pid, p in table.items() if p["text"] is not None}
+    sets = {k: v for k, v in sets.items() if v}
+    index = defaultdict(set)
+    for pid, s in sets.items():
+        for sh in s:
+            index[sh].add(pid)
+    out = {}
+    for pid, s in sets.items():
+        cands = set().union(*(index[sh] for sh in s))
+        for other in cands:
+            if pid < other:
+                j = len(s & sets[other]) / len(s | sets[other])
+                if j >= threshold:
+                    out[(pid, other)] = j
+    return out

@@ -129,3 +129,84 @@ def test_like_quantiles(spark, case):
         assert r.posts == len(values)
         lo, hi = brute.rank_bounds(values, r.q)
         assert lo <= r.like_estimate <= hi, (r.lang, r.q)
+
+
+def test_trending_hashtags(spark, case):
+    root, _, table = case
+    got = {(r.tag, utc(r.hour)): (r.posts, r.baseline) for r in post_table.trending_hashtags(spark, root).collect()}
+    want = {(t, utc(h)): v for (t, h), v in brute.trending(table).items()}
+    assert got.keys() == want.keys()
+    for k, (n, b) in want.items():
+        assert got[k][0] == n and got[k][1] == pytest.approx(b)
+
+
+def test_top_hashtags_daily(spark, case):
+    root, _, table = case
+    got = {(r.day, r.rank): (r.tag, r.posts) for r in post_table.top_hashtags_daily(spark, root).collect()}
+    assert got == brute.top_tags(table)
+
+
+def test_hashtag_cooccurrence(spark, case):
+    root, _, table = case
+    got = {(r.tag_a, r.tag_b): r.posts for r in post_table.hashtag_cooccurrence(spark, root).collect()}
+    assert got == brute.cooccurrence(table)
+
+
+def test_author_cohort_retention(spark, case):
+    root, _, table = case
+    got = {(r.cohort_day, r.day_offset): (r.cohort_size, r.active) for r in post_table.author_cohort_retention(spark, root).collect()}
+    assert got == brute.cohorts(table)
+
+
+def test_top_authors(spark, case):
+    root, rows, table = case
+    got = {r.rank: (r.author_id, r.posts, r.deliveries, r.share) for r in post_table.top_authors_by_posts(spark, root).collect()}
+    want = brute.top_authors(rows, table)
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k][:3] == v[:3] and got[k][3] == pytest.approx(v[3])
+
+
+def test_redelivery_stats(spark, case):
+    root, rows, _ = case
+    got = {utc(r.hour): (r.deliveries, r.first_deliveries, r.redeliveries, r.republished_posts)
+           for r in message_log.redelivery_stats_hourly(spark, root).collect()}
+    assert got == {utc(h): v for h, v in brute.redelivery(rows).items()}
+
+
+def test_attribute_mismatch(spark, case):
+    from collections import Counter
+
+    root, rows, _ = case
+    got = Counter((r.message_id, utc(r.publish_time), r.problem) for r in message_log.message_attribute_mismatch(spark, root).collect())
+    want = Counter({(m, utc(t), p): n for (m, t, p), n in brute.attribute_mismatch(rows).items()})
+    assert got == want
+
+
+def test_minute_count_anomalies(spark, case):
+    root, rows, _ = case
+    got = {int(r.minute.timestamp()) // 60: (r.posts, r.trailing_mean, r.trailing_sd)
+           for r in message_log.minute_count_anomalies(spark, root).collect()}
+    want = brute.anomalies(rows)
+    assert got.keys() == want.keys()
+    for k, (n, mean, sd) in want.items():
+        assert got[k][0] == n and got[k][1] == pytest.approx(mean) and got[k][2] == pytest.approx(sd, abs=1e-9)
+
+
+def test_infer_payload_schema(spark, case):
+    from poststream.plans import raw_table
+
+    root, rows, _ = case
+    got = {r.path: (list(r.kinds), r.n_rows, r.n_null) for r in raw_table.infer_payload_schema(spark, root).collect()}
+    assert got == brute.inferred_paths(rows)
+
+
+def test_near_duplicates(spark, case):
+    root, _, table = case
+    got = {(r.post_a, r.post_b): r.jaccard for r in models.near_duplicate_posts(spark, root).collect()}
+    strong = brute.similar_pairs(table, 0.8)
+    weak = brute.similar_pairs(table, 0.6)
+    found = sum(1 for k in strong if k in got)
+    assert not strong or found >= 0.9 * len(strong)
+    for k, j in got.items():
+        assert k in weak and j == pytest.approx(weak[k])
