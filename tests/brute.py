@@ -416,3 +416,134 @@ def similar_pairs(table, threshold):
                 if j >= threshold:
                     out[(pid, other)] = j
     return out
+
+
+def responses(root):
+    return pq.read_table(f"{root}/feed_responses.parquet").to_pylist()
+
+
+def rules(root):
+    return {(r["rule_id"], r["stream_rule"], r["valid_from"]) for r in pq.read_table(f"{root}/stream_rules.parquet").to_pylist()}
+
+
+def rule_terms(text):
+    return set(words(text))
+
+
+def iso(text):
+    if text is None:
+        return None
+    try:
+        return dt.datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(dt.timezone.utc)
+    except ValueError:
+        return None
+
+
+def in_force(rule_set, t):
+    best = None
+    for rid, text, frm in rule_set:
+        if frm <= t and (best is None or (frm, rid) > (best[2], best[0])):
+            best = (rid, text, frm)
+    return best
+
+
+def apply_history(resp, rule_set):
+    out = Counter()
+    for r in resp:
+        d = r["data"]
+        if not d or d["id"] is None or d["created_at"] is None:
+            continue
+        t = iso(d["created_at"])
+        rule = in_force(rule_set, t) if t else None
+        if rule and d["text"] is not None and rule_terms(rule[1]) <= set(words(d["text"])):
+            out[(d["id"], t, rule[0], rule[1])] += 1
+    return out
+
+
+def backtest(resp, rule_set):
+    latest = {}
+    for r in resp:
+        d = r["data"]
+        if d and d["id"] is not None and d["text"] is not None:
+            key = (r["received_at"], r["source_file"], r["line_no"])
+            if d["id"] not in latest or key > latest[d["id"]][0]:
+                latest[d["id"]] = (key, d)
+    out = defaultdict(lambda: [0, set()])
+    ids = {(rid, text) for rid, text, _ in rule_set}
+    for rid, text in ids:
+        terms = rule_terms(text)
+        for pid, (key, d) in latest.items():
+            if terms <= set(words(d["text"])):
+                o = out[(rid, day(key[0]))]
+                o[0] += 1
+                if d["author_id"] is not None:
+                    o[1].add(d["author_id"])
+    return {k: (v[0], len(v[1])) for k, v in out.items()}
+
+
+def rule_audit(rows, rule_set):
+    out = Counter()
+    for r in rows:
+        p = r["payload"]
+        if not r["valid"] or not isinstance(p, dict):
+            continue
+        rule = in_force(rule_set, r["publish_time"])
+        tag = typed(p, "stream_rule", "string")
+        outcome = "no_rule" if rule is None else "missing" if tag is None else "match" if tag == rule[1] else "mismatch"
+        out[(day(r["publish_time"]), outcome)] += 1
+    return dict(out)
+
+
+def feed_messages(resp, rule):
+    terms = rule_terms(rule)
+    out = Counter()
+    for r in resp:
+        d = r["data"]
+        if not d or d["id"] is None or d["author_id"] is None or d["text"] is None:
+            continue
+        if terms <= set(words(d["text"])):
+            users = (r["includes"] or {}).get("users") or []
+            out[(d["id"], d["author_id"], users[0]["id"] if users else None, rule, d["text"])] += 1
+    return out
+
+
+def profiles(root):
+    return pq.read_table(f"{root}/author_profiles.parquet").to_pylist()
+
+
+def current_profiles(snaps):
+    best = {}
+    for s in snaps:
+        f = (s["public_metrics"] or {}).get("followers_count")
+        key = (s["observed_at"], f is not None, f or 0, s["username"], s["name"], s["location"] is not None,
+               s["location"] or "", s["verified"] is not None, s["verified"] or False)
+        if s["id"] not in best or key > best[s["id"]][0]:
+            best[s["id"]] = (key, s)
+    return {k: v[1] for k, v in best.items()}
+
+
+def by_location(current):
+    out = defaultdict(lambda: [set(), set()])
+    for s in current.values():
+        loc = s["location"]
+        key = None
+        if loc is not None:
+            key = " ".join(unicodedata.normalize("NFKC", loc).lower().split()) or None
+        out[key][0].add(s["id"])
+        if s["verified"]:
+            out[key][1].add(s["id"])
+    return {k: (len(v[0]), len(v[1])) for k, v in out.items()}
+
+
+def mention_edges(table, current):
+    keys = defaultdict(set)
+    for s in current.values():
+        keys[s["username"].lower()].add(s["id"])
+    out = {}
+    for p in table.values():
+        if p["text"] is None:
+            continue
+        for m in mentions(p["text"]):
+            ids = keys.get(m, set())
+            out[(p["post_id"], m)] = (p["author_id"], next(iter(ids)) if len(ids) == 1 else None, len(ids) >= 2)
+    return out

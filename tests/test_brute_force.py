@@ -210,3 +210,73 @@ def test_near_duplicates(spark, case):
     assert not strong or found >= 0.9 * len(strong)
     for k, j in got.items():
         assert k in weak and j == pytest.approx(weak[k])
+
+
+@pytest.fixture(scope="module")
+def feed_case(case):
+    root, rows, table = case
+    return root, brute.responses(root), brute.rules(root), rows, table
+
+
+def test_apply_rule_history(spark, feed_case):
+    from collections import Counter
+
+    from poststream.plans import feed
+
+    root, resp, rule_set, _, _ = feed_case
+    got = Counter((r.post_id, utc(r.created_at), r.rule_id, r.stream_rule) for r in feed.apply_rule_history(spark, root).collect())
+    want = Counter({(p, utc(t), rid, text): n for (p, t, rid, text), n in brute.apply_history(resp, rule_set).items()})
+    assert got == want
+
+
+def test_rule_backtest(spark, feed_case):
+    from poststream.plans import feed
+
+    root, resp, rule_set, _, _ = feed_case
+    got = {(r.rule_id, r.day): (r.matches, r.authors) for r in feed.rule_backtest(spark, root).collect()}
+    assert got == brute.backtest(resp, rule_set)
+
+
+def test_rule_tag_audit(spark, feed_case):
+    from poststream.plans import feed
+
+    root, _, rule_set, rows, _ = feed_case
+    got = {(r.day, r.outcome): r.deliveries for r in feed.rule_tag_audit(spark, root).collect()}
+    assert got == brute.rule_audit(rows, rule_set)
+
+
+def test_feed_to_message_log(spark, feed_case):
+    from collections import Counter
+
+    from poststream.plans import feed
+
+    root, resp, _, _, _ = feed_case
+    got = Counter(tuple(r) for r in feed.feed_to_message_log(spark, root).collect())
+    assert got == brute.feed_messages(resp, "solar power")
+
+
+def test_authors_by_location(spark, case):
+    from poststream.plans import feed
+
+    root, _, _ = case
+    got = {r.location: (r.authors, r.verified_authors) for r in feed.authors_by_location(spark, root).collect()}
+    assert got == brute.by_location(brute.current_profiles(brute.profiles(root)))
+
+
+def test_mention_edges_resolved(spark, case):
+    root, _, table = case
+    got = {(r.post_id, r.handle): (r.author_id, r.mentioned_id, r.ambiguous)
+           for r in post_table.mention_edges_resolved(spark, root).collect()}
+    assert got == brute.mention_edges(table, brute.current_profiles(brute.profiles(root)))
+
+
+def test_counts_backfill_merge(spark, case):
+    from poststream.plans import counts_table
+
+    root, _, _ = case
+    merged = {r.timestamp: (r.num_tweets, r.source) for r in counts_table.counts_backfill_merge(spark, root).collect()}
+    new = {r.timestamp: r.num_tweets for r in message_log.posts_per_minute(spark, root).collect()}
+    old = {r.timestamp: str(r.num_tweets) for r in counts_table.counts_table_final(spark, root).collect()}
+    want = {t: (n, "kept") for t, n in old.items()}
+    want.update({t: (n, "recomputed") for t, n in new.items()})
+    assert merged == want
