@@ -76,3 +76,43 @@ def posts(messages: DataFrame) -> DataFrame:
     """The post table: latest version of every post in the log."""
     return latest_versions(post_deliveries(messages))
 
+
+
+VERSION_FIELDS = [c for c in POST_FIELDS if c != "post_id"]
+
+
+def post_table_rows(deliveries: DataFrame) -> DataFrame:
+    """The stored form of the post table: latest version per id with its version key."""
+    latest = F.max_by(
+        F.struct(*VERSION_FIELDS, "publish_time", "message_id"), F.struct("publish_time", "message_id")
+    )
+    return (
+        deliveries.groupBy("post_id")
+        .agg(latest.alias("v"), F.min("publish_time").alias("first_published"))
+        .select("post_id", "v.*", "first_published")
+    )
+
+
+def merge_post_table(table: DataFrame, copies: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert new ``deliveries`` into a stored post table and its ``(post_id, message_id)`` list.
+
+    A stored version is replaced only by a newer one (later publish_time, then greater
+    message id); ``first_published`` keeps the earliest time; the id list is a set union, so
+    applying the same deliveries again changes nothing. Returns the new table and id list;
+    :func:`read_post_table` turns them into the query's shape.
+    """
+    incoming = post_table_rows(deliveries)
+    both = table.unionByName(incoming)
+    latest = F.max_by(F.struct(*VERSION_FIELDS, "publish_time", "message_id"), F.struct("publish_time", "message_id"))
+    merged = both.groupBy("post_id").agg(latest.alias("v"), F.min("first_published").alias("first_published")).select(
+        "post_id", "v.*", "first_published"
+    )
+    ids = copies.unionByName(deliveries.select("post_id", "message_id")).distinct()
+    return merged, ids
+
+
+def read_post_table(table: DataFrame, copies: DataFrame) -> DataFrame:
+    counted = copies.groupBy("post_id").agg(F.count(F.lit(1)).alias("copies"))
+    return table.join(counted, "post_id", "left").select(
+        "post_id", *VERSION_FIELDS, "first_published", F.coalesce("copies", F.lit(0)).alias("copies")
+    )
