@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poststream.operators.counts import final_counts, parse_counts_timestamp
+from poststream.operators.scan import keyed_scan
 
 
 def counts_rollup(counts_table: DataFrame) -> DataFrame:
@@ -29,16 +30,17 @@ def counts_rollup(counts_table: DataFrame) -> DataFrame:
 def counts_gaps(counts_table: DataFrame, min_minutes: int = 30) -> DataFrame:
     """Runs of at least ``min_minutes`` consecutive minutes without a row.
 
-    A gap lies between a present minute and the next present one. The window that finds the
-    next minute runs over one row per distinct minute, a table bounded by the covered time
-    span (about half a million rows a year), not by the data volume.
+    A gap lies between a present minute and the next present one; the next minute comes from a
+    :func:`keyed_scan` over the distinct minutes in descending order, so no single task orders
+    the whole time line.
     """
     minutes = (
         counts_table.select((F.unix_seconds(parse_counts_timestamp(F.col("timestamp"))) / 60).cast("long").alias("m"))
         .filter(F.col("m").isNotNull())
         .distinct()
+        .withColumn("desc_m", -F.col("m"))
     )
-    nxt = minutes.withColumn("next", F.lead("m").over(Window.orderBy("m")))
+    nxt = keyed_scan(minutes, [], ["desc_m"], F.col("m"), "last", "next", inclusive=False)
     gaps = nxt.filter(F.col("next") - F.col("m") - 1 >= min_minutes)
     return gaps.select(
         F.timestamp_seconds((F.col("m") + 1) * 60).alias("gap_start"),
