@@ -89,9 +89,9 @@ def language_identification(post_table: DataFrame, split_at: dt.datetime = SPLIT
             StringIndexer(inputCol="lang", outputCol="label"),
             NGram(n=2, inputCol="chars", outputCol="bi"),
             NGram(n=3, inputCol="chars", outputCol="tri"),
-            HashingTF(inputCol="chars", outputCol="f1", numFeatures=1 << 14),
-            HashingTF(inputCol="bi", outputCol="f2", numFeatures=1 << 17),
-            HashingTF(inputCol="tri", outputCol="f3", numFeatures=1 << 17),
+            HashingTF(inputCol="chars", outputCol="f1", numFeatures=1 << 12),
+            HashingTF(inputCol="bi", outputCol="f2", numFeatures=1 << 16),
+            HashingTF(inputCol="tri", outputCol="f3", numFeatures=1 << 16),
             VectorAssembler(inputCols=["f1", "f2", "f3"], outputCol="features"),
             NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5, modelType="multinomial"),
         ]
