@@ -96,6 +96,11 @@ def message_log_to_minute_counts(spark: SparkSession, root: str) -> DataFrame:
     return lateness.streamed_minute_counts(lateness.lateness_labels(read_post_messages(spark, root)))
 
 
+def lateness_share_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Share of valid messages per publish hour that arrive late or past the allowed lateness."""
+    return lateness.lateness_share_hourly(lateness.lateness_labels(read_post_messages(spark, root)))
+
+
 def dropped_rows_by_window(spark: SparkSession, root: str) -> DataFrame:
     return lateness.dropped_rows_by_window(lateness.lateness_labels(read_post_messages(spark, root)))
 
@@ -232,3 +237,12 @@ SELECT window_start AS minute, count(*) AS all_rows,
        count(*) FILTER (WHERE label = 'late') AS late
 FROM labels GROUP BY window_start HAVING count(*) FILTER (WHERE label = 'dropped') > 0
 """
+
+LATENESS_SHARE_HOURLY_SQL = f"""
+WITH labels AS ({LATENESS_LABELS_SQL})
+SELECT date_trunc('hour', publish_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, count(*) AS messages,
+       count(*) FILTER (WHERE label = 'late') AS late, count(*) FILTER (WHERE label = 'dropped') AS dropped,
+       count(*) FILTER (WHERE label = 'late') / count(*) AS late_share,
+       count(*) FILTER (WHERE label = 'dropped') / count(*) AS dropped_share
+FROM labels GROUP BY 1
+"""

@@ -32,6 +32,7 @@ PAIRS = [
     (message_log.count_panes, message_log.COUNT_PANES_SQL),
     (message_log.message_log_to_minute_counts, message_log.MESSAGE_LOG_TO_MINUTE_COUNTS_SQL),
     (message_log.dropped_rows_by_window, message_log.DROPPED_ROWS_BY_WINDOW_SQL),
+    (message_log.lateness_share_hourly, message_log.LATENESS_SHARE_HOURLY_SQL),
     (counts_table.counts_table_gaps, counts_table.COUNTS_TABLE_GAPS_SQL),
     (feed.author_profile_history, feed.AUTHOR_PROFILE_HISTORY_SQL),
     (feed.follower_growth, feed.FOLLOWER_GROWTH_SQL),
