@@ -280,3 +280,16 @@ def test_counts_backfill_merge(spark, case):
     want = {t: (n, "kept") for t, n in old.items()}
     want.update({t: (n, "recomputed") for t, n in new.items()})
     assert merged == want
+
+
+def test_approx_delay_quantiles(spark, case):
+    root, rows, _ = case
+    by_day = {}
+    for r in rows:
+        d = (r["received_at"] - r["publish_time"]).total_seconds()
+        by_day.setdefault(brute.day(r["publish_time"]), []).append(d)
+    got = message_log.approx_delay_quantiles(spark, root).collect()
+    assert {(r.day, r.q) for r in got} == {(d, q) for d in by_day for q in (0.5, 0.9, 0.99)}
+    for r in got:
+        lo, hi = brute.rank_bounds(by_day[r.day], r.q)
+        assert lo - 1e-6 <= r.delay_estimate <= hi + 1e-6, (r.day, r.q)
