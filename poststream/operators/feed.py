@@ -180,3 +180,62 @@ def feed_to_messages(responses: DataFrame, rule: str) -> DataFrame:
         F.lit(rule).alias("stream_rule"),
         d["text"].alias("text"),
     )
+
+
+DEFAULT_POST_FIELDS = (
+    "id", "text", "author_id", "created_at", "lang", "non_public_metrics", "organic_metrics", "possibly_sensitive",
+)
+DEFAULT_USER_FIELDS = ("username", "description", "location", "public_metrics", "verified")
+
+
+def unwrap_response(responses: DataFrame) -> DataFrame:
+    """Responses that carry a post, as the post's columns plus ``includes`` and the landing."""
+    return responses.filter(F.col("data").isNotNull()).select(
+        "source_file", "line_no", "received_at", "data.*", "includes"
+    )
+
+
+def embed_first_user(posts: DataFrame) -> DataFrame:
+    """Set ``user`` to the first included user, with no id comparison; null when none."""
+    return posts.withColumn("user", first_user())
+
+
+def select_user_fields(posts: DataFrame, fields=DEFAULT_USER_FIELDS) -> DataFrame:
+    """Keep the requested fields of ``user`` (and always its ``id``)."""
+    keep = ["id"] + [f for f in fields if f != "id"]
+    return posts.withColumn(
+        "user", F.when(F.col("user").isNotNull(), F.struct(*[F.col("user")[f].alias(f) for f in keep]))
+    )
+
+
+def select_post_fields(posts: DataFrame, fields=DEFAULT_POST_FIELDS) -> DataFrame:
+    """Project the requested post fields; ``referenced_tweets`` and ``user`` pass through when
+    present, and a requested field the input lacks becomes a typed null."""
+    from poststream.schemas import POST
+
+    types = {f.name: f.dataType for f in POST.fields}
+    cols = []
+    for f in fields:
+        cols.append(F.col(f) if f in posts.columns else F.lit(None).cast(types.get(f, "string")).alias(f))
+    extra = [c for c in ("referenced_tweets", "user") if c in posts.columns and c not in fields]
+    landing = [c for c in ("source_file", "line_no", "received_at") if c in posts.columns]
+    return posts.select(*landing, *cols, *extra)
+
+
+def tag_rule(posts: DataFrame, rule: str) -> DataFrame:
+    """Set ``stream_rule`` to the rule text, replacing any earlier value."""
+    return posts.withColumn("stream_rule", F.lit(rule))
+
+
+def message_attributes(posts: DataFrame) -> DataFrame:
+    """Add ``attributes`` with the post's ``id`` and ``author_id``; both must be present."""
+    return posts.withColumn(
+        "attributes", F.create_map(F.lit("id"), F.col("id"), F.lit("author_id"), F.col("author_id"))
+    )
+
+
+def encode_payloads(posts: DataFrame, columns) -> DataFrame:
+    """Add ``value``: the listed columns serialised as one UTF-8 JSON object, nulls kept."""
+    return posts.withColumn(
+        "value", F.encode(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), "UTF-8")
+    )

@@ -1,5 +1,6 @@
 """Readers for the landed tables and writers for the tables this package produces."""
 
+from poststream.sources.sinks import publish_messages, write_archive, write_counts, write_dead_letters
 from poststream.sources.tables import (
     read_author_profiles,
     read_feed_responses,
@@ -12,6 +13,10 @@ from poststream.sources.tables import (
 )
 
 __all__ = [
+    "publish_messages",
+    "write_archive",
+    "write_counts",
+    "write_dead_letters",
     "read_author_profiles",
     "read_feed_responses",
     "read_minute_counts",

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from poststream.operators.counts import format_window_start, minute_of
 from poststream.operators.lateness import ALLOWED_LATENESS_SECONDS
 from poststream.operators.parsing import decode_messages
+from poststream.sources.sinks import write_counts
 from poststream.sources.tables import read_table_stream
 
 STATE_SCHEMA = "window_start timestamp, n bigint, panes int, fired boolean"
@@ -90,7 +91,7 @@ def emit_panes(batch: DataFrame, batch_id: int, counts_path: str, state_path: st
         format_window_start(F.col("window_start")).alias("timestamp"),
         F.col("n").cast("string").alias("num_tweets"),
     )
-    panes.coalesce(1).write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
+    write_counts(panes, counts_path, batch_id)
     kept = state.select(
         "window_start",
         "n",

@@ -14,39 +14,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poststream.operators.feed import feed_errors, filter_by_rule, first_user
+from poststream.operators.feed import (
+    DEFAULT_POST_FIELDS,
+    embed_first_user,
+    encode_payloads,
+    feed_errors,
+    filter_by_rule,
+    message_attributes,
+    select_post_fields,
+    select_user_fields,
+    tag_rule,
+    unwrap_response,
+)
 from poststream.operators.parsing import decode_messages
+from poststream.sources.sinks import publish_messages, write_archive
 from poststream.sources.tables import read_table_stream
 
-POST_FIELDS = [
-    "id", "text", "author_id", "created_at", "lang", "possibly_sensitive",
-    "non_public_metrics", "organic_metrics", "referenced_tweets",
-]
-
-
 def enriched_posts(responses: DataFrame, rule: str) -> DataFrame:
-    """Posts matching ``rule`` with the first included user embedded and the rule tagged."""
+    """Posts matching ``rule``: unwrapped, first included user embedded, fields projected and
+    the rule tagged."""
     d = F.col("data")
     kept = filter_by_rule(responses.filter(d["id"].isNotNull() & d["author_id"].isNotNull()), rule)
-    return kept.select(
-        "source_file",
-        "line_no",
-        "received_at",
-        F.struct(*[d[f].alias(f) for f in POST_FIELDS], first_user().alias("user"), F.lit(rule).alias("stream_rule")).alias(
-            "post"
-        ),
-    )
+    posts = unwrap_response(kept)
+    posts = select_user_fields(embed_first_user(posts))
+    posts = select_post_fields(posts)
+    return tag_rule(posts, rule)
+
+
+ENRICHED_COLUMNS = list(DEFAULT_POST_FIELDS) + ["referenced_tweets", "user", "stream_rule"]
 
 
 def to_messages(posts: DataFrame) -> DataFrame:
-    """Message-log rows: JSON payload bytes with nulls kept, and the two attributes."""
-    payload = F.encode(F.to_json("post", {"ignoreNullFields": "false"}), "UTF-8")
-    return posts.select(
+    """Message-log rows: JSON payload bytes with nulls kept, and the two attributes.
+
+    A message id is derived from the landing (file and line), so republishing a landed line
+    yields the same message.
+    """
+    encoded = message_attributes(encode_payloads(posts, ENRICHED_COLUMNS))
+    return encoded.select(
         F.concat_ws(":", "source_file", F.col("line_no").cast("string")).alias("message_id"),
         F.current_timestamp().alias("publish_time"),
         F.current_timestamp().alias("received_at"),
-        payload.alias("value"),
-        F.create_map(F.lit("id"), F.col("post.id"), F.lit("author_id"), F.col("post.author_id")).alias("attributes"),
+        "value",
+        "attributes",
         F.lit(None).cast("int").alias("delivery_attempt"),
     )
 
@@ -61,30 +71,25 @@ def publish_batch(batch: DataFrame, batch_id: int, out: str, rule: str, once: bo
     ).write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
     posts = enriched_posts(batch, rule)
     if once:
-        first = posts.groupBy(F.col("post.id").alias("pid")).agg(
+        first = posts.groupBy(F.col("id").alias("pid")).agg(
             F.min(F.struct("received_at", "source_file", "line_no")).alias("k")
         )
         posts = posts.join(
             first,
-            (F.col("post.id") == F.col("pid"))
-            & (F.struct("received_at", "source_file", "line_no") == F.col("k")),
+            (F.col("id") == F.col("pid")) & (F.struct("received_at", "source_file", "line_no") == F.col("k")),
             "left_semi",
         ).dropDuplicates(["source_file", "line_no"])
         try:
             seen = spark.read.schema("id string, batch_id long").parquet(f"{out}/_published_ids").filter(
                 F.col("batch_id") < batch_id
             )
-            posts = posts.join(seen.select(F.col("id").alias("pid")), F.col("post.id") == F.col("pid"), "left_anti")
+            posts = posts.join(seen.select(F.col("id").alias("pid")), F.col("id") == F.col("pid"), "left_anti")
         except Exception:
             pass
-        posts.select(F.col("post.id").alias("id")).write.mode("overwrite").parquet(
-            f"{out}/_published_ids/batch_id={batch_id}"
-        )
+        posts.select("id").write.mode("overwrite").parquet(f"{out}/_published_ids/batch_id={batch_id}")
     messages = to_messages(posts).persist()
-    messages.write.mode("overwrite").parquet(f"{out}/post_messages.parquet/batch_id={batch_id}")
-    posts.select("post.*").write.mode("overwrite").option("ignoreNullFields", "false").json(
-        f"{out}/archive/batch_id={batch_id}"
-    )
+    publish_messages(messages, f"{out}/post_messages.parquet", batch_id)
+    write_archive(posts.select(*ENRICHED_COLUMNS), f"{out}/archive", batch_id)
     messages.unpersist()
     batch.unpersist()
 

@@ -81,3 +81,26 @@ def test_fanout_totals_reconcile(spark, data_root, scratch_dir):
     for q in start_fanout(spark, root, out, read_raw_schema_fields(spark, root), available_now=True):
         q.awaitTermination(600)
     assert spark.read.parquet(os.path.join(out, "raw", "data")).count() == raw
+
+
+def test_batch_dead_letters_one_file_per_window(spark, data_root, scratch_dir):
+    from poststream.sources.sinks import write_dead_letters
+    from poststream.streaming.dead_letters import dead_letter_rows
+
+    root = os.path.join(data_root, "sf0.01")
+    log = read_table(spark, root, "post_messages")
+    out = os.path.join(scratch_dir, "dl")
+    rows = dead_letter_rows(log)
+    write_dead_letters(rows, out)
+    folder = os.path.join(out, "tweet_deadletter")
+    windows = [d for d in os.listdir(folder) if d.startswith("window_key=")]
+    assert len(windows) == rows.select("window_key").distinct().count()
+    for w in windows:
+        assert len([f for f in os.listdir(os.path.join(folder, w)) if f.endswith(".json")]) == 1
+    back = spark.read.json(folder)
+    assert back.count() == rows.count()
+    import base64
+
+    got = {r.message_id: base64.b64decode(r.payload_bytes) for r in back.collect()}
+    want = {r.message_id: bytes(r.payload_bytes) for r in rows.collect()}
+    assert got == want
