@@ -547,3 +547,31 @@ def mention_edges(table, current):
             ids = keys.get(m, set())
             out[(p["post_id"], m)] = (p["author_id"], next(iter(ids)) if len(ids) == 1 else None, len(ids) >= 2)
     return out
+
+
+def presence_daily(rows):
+    payloads, present, nonnull = Counter(), Counter(), Counter()
+    for r in rows:
+        if r["valid"] and isinstance(r["payload"], dict):
+            d = day(r["publish_time"])
+            payloads[d] += 1
+            occ = list(key_paths(r["payload"]))
+            for p in {p for p, _ in occ}:
+                present[(d, p)] += 1
+            for p in {p for p, k in occ if k != "null"}:
+                nonnull[(d, p)] += 1
+    return {k: (payloads[k[0]], n, nonnull[k], n / payloads[k[0]]) for k, n in present.items()}
+
+
+def first_seen(rows, known):
+    first, count = {}, Counter()
+    for r in rows:
+        if r["valid"] and isinstance(r["payload"], dict):
+            for p in {p for p, _ in key_paths(r["payload"])}:
+                if p in known:
+                    continue
+                count[p] += 1
+                key = (r["publish_time"], r["message_id"])
+                if p not in first or key < first[p]:
+                    first[p] = key
+    return {p: (first[p][0], first[p][1], count[p]) for p in count}

@@ -293,3 +293,28 @@ def test_approx_delay_quantiles(spark, case):
     for r in got:
         lo, hi = brute.rank_bounds(by_day[r.day], r.q)
         assert lo - 1e-6 <= r.delay_estimate <= hi + 1e-6, (r.day, r.q)
+
+
+def test_payload_field_presence_daily(spark, case):
+    from poststream.plans import raw_table
+
+    root, rows, _ = case
+    got = {(r.day, r.path): (r.payloads, r.present, r.non_null, r.share)
+           for r in raw_table.payload_field_presence_daily(spark, root).collect()}
+    want = brute.presence_daily(rows)
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k][:3] == v[:3] and got[k][3] == pytest.approx(v[3])
+
+
+def test_new_fields_first_seen(spark, case):
+    import pyarrow.parquet as pq
+
+    from poststream.plans import raw_table
+
+    root, rows, _ = case
+    known = set(pq.read_table(f"{root}/raw_schema_fields.parquet").column("path").to_pylist())
+    got = {r.path: (utc(r.first_publish_time), r.first_message_id, r.payloads)
+           for r in raw_table.new_fields_first_seen(spark, root).collect()}
+    want = {p: (utc(t), m, n) for p, (t, m, n) in brute.first_seen(rows, known).items()}
+    assert got == want
