@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from poststream.operators.parsing import dead_letters, decode_messages, parsed_messages
 from tests.helpers import messages, ts
 
-# Payload cases; the expected route follows RFC 8259 (NaN and Infinity are not JSON).
+# Payload cases made up for the test, deliberately corrupted ones included; the expected
+# route follows RFC 8259 (NaN and Infinity are not JSON).
 CASES = [
     (b'{"id":"1"}', None, "object"),
     (b"{}", None, "object"),

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from poststream.streaming.minute_counts import read_counts_table, start_minute_counts
 from tests.helpers import ts
 
-# Micro-batches of publish times (same day); each becomes one landed file.
+# Micro-batches of publish times made up for the test; each becomes one landed file.
 BATCHES = [
     ["12:00:00", "12:00:59.999000"],
     ["12:01:00"],

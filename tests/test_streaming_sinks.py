@@ -14,6 +14,7 @@ from poststream.streaming.publisher import publish_batch, start_fanout
 from poststream.streaming.raw_table import append_raw_batch, latest_schema, read_raw
 from tests.helpers import messages, ts
 
+# Payloads made up for the test.
 FIRST = [{"id": "1", "text": "a", "n": 1}, {"id": "2", "text": "b", "user": {"verified": True}}]
 SECOND = [{"id": "3"}, {"id": "4", "geo": {"lat": 1.5}}, {"id": "5", "n": "x"}]
 

@@ -13,6 +13,7 @@ from tests.helpers import messages, ts
 
 
 def test_post_table_merge(spark):
+    # Deliveries made up for the test.
     def log(rows):
         return messages(spark, [(m, ts(t), ts(t), json.dumps(p).encode(), {}) for m, t, p in rows])
 
