@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from poststream.functions import payload as P
 from poststream.operators import authors, feed, rules
 from poststream.operators.parsing import parsed_messages
+from poststream.schemas import FEED_RESPONSES_ENVELOPE
 from poststream.sources import read_author_profiles, read_feed_responses, read_post_messages, read_stream_rules
 
 DEFAULT_RULE = "solar power"
 
 
+def _envelopes(spark: SparkSession, root: str) -> DataFrame:
+    return read_feed_responses(spark, root, FEED_RESPONSES_ENVELOPE)
+
+
 def feed_errors(spark: SparkSession, root: str) -> DataFrame:
-    return feed.feed_errors(read_feed_responses(spark, root))
+    return feed.feed_errors(_envelopes(spark, root))
 
 
 def feed_error_summary(spark: SparkSession, root: str) -> DataFrame:
-    return feed.feed_error_summary(feed.feed_errors(read_feed_responses(spark, root)))
+    return feed.feed_error_summary(feed.feed_errors(_envelopes(spark, root)))
 
 
 def unwrap_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -34,7 +39,7 @@ def expand_references(spark: SparkSession, root: str) -> DataFrame:
 
 
 def response_user_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    return feed.response_user_mismatch(read_feed_responses(spark, root))
+    return feed.response_user_mismatch(_envelopes(spark, root))
 
 
 def dedup_feed_responses(spark: SparkSession, root: str) -> DataFrame:

@@ -135,3 +135,19 @@ DEAD_LETTER = T.StructType([
     T.StructField("payload", T.StringType()),
     T.StructField("payload_bytes", T.BinaryType()),
 ])
+
+# Narrow read of feed responses for jobs that only need to know whether a post is present,
+# its ids, the included users' ids and the errors.
+FEED_RESPONSES_ENVELOPE = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("data", T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("author_id", T.StringType()),
+    ])),
+    T.StructField("includes", T.StructType([
+        T.StructField("users", T.ArrayType(T.StructType([T.StructField("id", T.StringType())]))),
+    ])),
+    T.StructField("errors", T.ArrayType(FEED_ERROR)),
+])

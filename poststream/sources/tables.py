@@ -17,10 +17,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed table in batch, against its declared schema."""
+def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
+    """Read one landed table in batch, against its declared schema or a narrower ``schema``.
+
+    A narrower schema reads only the listed leaves. Use it when a query tests whether a struct
+    is null but needs few of its fields: Spark keeps a struct whole when its nullness is
+    tested, while a struct read with one leaf still carries its exact nullness.
+    """
     prepare_session(spark)
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    return spark.read.schema(schema or schemas.TABLES[name]).parquet(table_path(root, name))
 
 
 def read_table_stream(
@@ -47,8 +52,8 @@ def read_post_messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "post_messages")
 
 
-def read_feed_responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "feed_responses")
+def read_feed_responses(spark: SparkSession, root: str, schema=None) -> DataFrame:
+    return read_table(spark, root, "feed_responses", schema)
 
 
 def read_author_profiles(spark: SparkSession, root: str) -> DataFrame:
