@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from poststream.functions import payload as P
 from poststream.operators import authors, feed, rules
 from poststream.operators.parsing import parsed_messages
-from poststream.schemas import FEED_RESPONSES_ENVELOPE
+from poststream.schemas import FEED_RESPONSES_ENVELOPE, FEED_RESPONSES_REFERENCES
 from poststream.sources import read_author_profiles, read_feed_responses, read_post_messages, read_stream_rules
 
 DEFAULT_RULE = "solar power"
@@ -35,7 +35,7 @@ def expand_authors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expand_references(spark: SparkSession, root: str) -> DataFrame:
-    return feed.expand_references(read_feed_responses(spark, root))
+    return feed.expand_references(read_feed_responses(spark, root, FEED_RESPONSES_REFERENCES))
 
 
 def response_user_mismatch(spark: SparkSession, root: str) -> DataFrame:

@@ -151,3 +151,15 @@ FEED_RESPONSES_ENVELOPE = T.StructType([
     ])),
     T.StructField("errors", T.ArrayType(FEED_ERROR)),
 ])
+
+# Narrow read of feed responses for resolving references between posts.
+FEED_RESPONSES_REFERENCES = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("data", T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("author_id", T.StringType()),
+        T.StructField("referenced_tweets", T.ArrayType(REFERENCE)),
+    ])),
+])
