@@ -55,3 +55,25 @@ nexts AS (SELECT m, lead(m) OVER (ORDER BY m) AS nx FROM present)
 SELECT to_timestamp((m + 1) * 60) AS gap_start, to_timestamp((nx - 1) * 60) AS gap_end, nx - m - 1 AS missing_minutes
 FROM nexts WHERE nx - m - 1 >= 30
 """
+
+COUNTS_BACKFILL_MERGE_SQL = """
+WITH decoded AS (SELECT *, try(decode(value)) AS s FROM post_messages),
+checked AS (
+    SELECT *, s IS NOT NULL AND coalesce(json_valid(s), false)
+              AND NOT regexp_matches(regexp_replace(s, '"(\\\\.|[^"\\\\])*"', '""', 'g'),
+                                     '(NaN|Infinity|,[ \\t\\n\\r]*[\\]}])') AS valid
+    FROM decoded
+),
+recomputed AS (
+    SELECT strftime(date_trunc('minute', publish_time AT TIME ZONE 'UTC'), '%Y-%m-%dT%H:%M:%S') AS timestamp,
+           CAST(count(*) AS VARCHAR) AS num_tweets
+    FROM checked WHERE valid GROUP BY 1
+),
+kept AS (
+    SELECT timestamp, CAST(max(CAST(num_tweets AS BIGINT)) AS VARCHAR) AS num_tweets
+    FROM minute_counts GROUP BY timestamp
+)
+SELECT timestamp, num_tweets, 'recomputed' AS source FROM recomputed
+UNION ALL
+SELECT timestamp, num_tweets, 'kept' FROM kept WHERE timestamp NOT IN (SELECT timestamp FROM recomputed)
+"""

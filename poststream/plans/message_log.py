@@ -246,3 +246,67 @@ SELECT date_trunc('hour', publish_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS
        count(*) FILTER (WHERE label = 'dropped') / count(*) AS dropped_share
 FROM labels GROUP BY 1
 """
+
+MESSAGES_PER_RULE_DAILY_SQL = f"""
+WITH {VALID_MESSAGES_SQL},
+objects AS (
+    SELECT publish_time,
+           CASE WHEN json_type(s, '$.stream_rule') = 'VARCHAR' THEN json_extract_string(s, '$.stream_rule') END
+               AS stream_rule,
+           CASE WHEN json_type(s, '$.id') = 'VARCHAR' THEN json_extract_string(s, '$.id') END AS post_id
+    FROM checked WHERE valid AND json_type(s) = 'OBJECT'
+)
+SELECT CAST(publish_time AT TIME ZONE 'UTC' AS DATE) AS day, stream_rule, count(*) AS deliveries,
+       count(DISTINCT post_id) AS posts
+FROM objects GROUP BY 1, 2
+"""
+
+REDELIVERY_STATS_HOURLY_SQL = """
+WITH firsts AS (
+    SELECT message_id, min(received_at) AS received_at,
+           arg_min_null(attributes['id'], received_at) AS post_id
+    FROM post_messages GROUP BY message_id
+),
+republished AS (
+    SELECT post_id FROM firsts WHERE post_id IS NOT NULL GROUP BY post_id HAVING count(DISTINCT message_id) >= 2
+),
+first_stats AS (
+    SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
+           count(*) AS first_deliveries,
+           count(DISTINCT CASE WHEN post_id IN (SELECT post_id FROM republished) THEN post_id END)
+               AS republished_posts
+    FROM firsts GROUP BY 1
+),
+all_stats AS (
+    SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, count(*) AS deliveries
+    FROM post_messages GROUP BY 1
+)
+SELECT a.hour, a.deliveries, coalesce(f.first_deliveries, 0) AS first_deliveries,
+       a.deliveries - coalesce(f.first_deliveries, 0) AS redeliveries,
+       coalesce(f.republished_posts, 0) AS republished_posts
+FROM all_stats a LEFT JOIN first_stats f ON a.hour = f.hour
+"""
+
+MINUTE_COUNT_ANOMALIES_SQL = f"""
+WITH {VALID_MESSAGES_SQL},
+counts AS (
+    SELECT epoch_us(publish_time) // 60000000 AS m, count(*) AS n FROM checked WHERE valid GROUP BY 1
+),
+bounds AS (SELECT min(m) AS lo, max(m) AS hi FROM counts),
+dense AS (
+    SELECT g.m, coalesce(c.n, 0) AS n
+    FROM bounds, range((SELECT lo FROM bounds), (SELECT hi FROM bounds) + 1) g(m)
+    LEFT JOIN counts c ON c.m = g.m
+),
+scored AS (
+    SELECT m, n,
+           avg(n) OVER w AS mean,
+           count(*) OVER w AS k,
+           avg(n * n) OVER w AS sq
+    FROM dense WINDOW w AS (ORDER BY m ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING)
+)
+SELECT to_timestamp(m * 60) AS minute, n AS posts, mean AS trailing_mean,
+       sqrt(greatest(sq - mean * mean, 0)) AS trailing_sd
+FROM scored
+WHERE k = 60 AND n > mean + 4 * sqrt(greatest(sq - mean * mean, 0)) AND n >= 10
+"""

@@ -37,6 +37,10 @@ PAIRS = [
     (feed.author_profile_history, feed.AUTHOR_PROFILE_HISTORY_SQL),
     (feed.follower_growth, feed.FOLLOWER_GROWTH_SQL),
     (feed.author_sessions, feed.AUTHOR_SESSIONS_SQL),
+    (message_log.messages_per_rule_daily, message_log.MESSAGES_PER_RULE_DAILY_SQL),
+    (message_log.redelivery_stats_hourly, message_log.REDELIVERY_STATS_HOURLY_SQL),
+    (message_log.minute_count_anomalies, message_log.MINUTE_COUNT_ANOMALIES_SQL),
+    (counts_table.counts_backfill_merge, counts_table.COUNTS_BACKFILL_MERGE_SQL),
     (feed.posts_with_author_profile_asof, feed.POSTS_WITH_AUTHOR_PROFILE_ASOF_SQL),
 ]
 
