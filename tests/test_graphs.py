@@ -95,3 +95,21 @@ def test_pagerank(table):
     for a in names:
         assert got[a][0] == pytest.approx(rank[ix[a]], abs=1e-9)
         assert got[a][1] == int(w[:, ix[a]].sum())
+
+
+def test_thread_sizes(table):
+    from poststream.operators.graphs import thread_sizes
+
+    roots = thread_roots(table)
+    got = {r.root_id: (r.posts, r.authors, r.max_depth) for r in thread_sizes(table, roots).collect()}
+    members = {}
+    for r in roots.collect():
+        if r.root_id is not None:
+            members.setdefault(r.root_id, []).append(r)
+    author = {p: a for p, a, _ in POSTS}
+    want = {
+        root: (len(ms), len({author[m.post_id] for m in ms if author[m.post_id]}), max(m.depth for m in ms))
+        for root, ms in members.items()
+        if len(ms) >= 2
+    }
+    assert got == want
