@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from poststream.functions import payload as P
 from poststream.operators import authors, feed, rules
 from poststream.operators.parsing import parsed_messages
-from poststream.schemas import FEED_RESPONSES_ENVELOPE, FEED_RESPONSES_REFERENCES
+from poststream.schemas import FEED_RESPONSES_ENVELOPE, FEED_RESPONSES_REFERENCES, FEED_RESPONSES_UNWRAP
 from poststream.sources import read_author_profiles, read_feed_responses, read_post_messages, read_stream_rules
 
 DEFAULT_RULE = "solar power"
@@ -27,7 +27,7 @@ def feed_error_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unwrap_posts(spark: SparkSession, root: str) -> DataFrame:
-    return feed.unwrap_posts(read_feed_responses(spark, root))
+    return feed.unwrap_posts(read_feed_responses(spark, root, FEED_RESPONSES_UNWRAP))
 
 
 def expand_authors(spark: SparkSession, root: str) -> DataFrame:

@@ -163,3 +163,14 @@ FEED_RESPONSES_REFERENCES = T.StructType([
         T.StructField("referenced_tweets", T.ArrayType(REFERENCE)),
     ])),
 ])
+
+# Narrow read of feed responses for flattening posts: included users' id and username only.
+FEED_RESPONSES_UNWRAP = T.StructType([
+    T.StructField("data", POST),
+    T.StructField("includes", T.StructType([
+        T.StructField("users", T.ArrayType(T.StructType([
+            T.StructField("id", T.StringType()),
+            T.StructField("username", T.StringType()),
+        ]))),
+    ])),
+])
