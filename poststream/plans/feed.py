@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from poststream.functions import payload as P
 from poststream.operators import authors, feed, rules
 from poststream.operators.parsing import parsed_messages
-from poststream.schemas import FEED_RESPONSES_ENVELOPE, FEED_RESPONSES_REFERENCES, FEED_RESPONSES_UNWRAP
+from poststream.schemas import (
+    FEED_RESPONSES_AUTHORS,
+    FEED_RESPONSES_ENVELOPE,
+    FEED_RESPONSES_REFERENCES,
+    FEED_RESPONSES_UNWRAP,
+)
 from poststream.sources import read_author_profiles, read_feed_responses, read_post_messages, read_stream_rules
 
 DEFAULT_RULE = "solar power"
@@ -31,7 +36,7 @@ def unwrap_posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expand_authors(spark: SparkSession, root: str) -> DataFrame:
-    return feed.expand_authors(read_feed_responses(spark, root))
+    return feed.expand_authors(read_feed_responses(spark, root, FEED_RESPONSES_AUTHORS))
 
 
 def expand_references(spark: SparkSession, root: str) -> DataFrame:

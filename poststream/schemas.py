@@ -174,3 +174,19 @@ FEED_RESPONSES_UNWRAP = T.StructType([
         ]))),
     ])),
 ])
+
+# Narrow read of feed responses for resolving authors among the included users.
+FEED_RESPONSES_AUTHORS = T.StructType([
+    T.StructField("data", T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("author_id", T.StringType()),
+    ])),
+    T.StructField("includes", T.StructType([
+        T.StructField("users", T.ArrayType(T.StructType([
+            T.StructField("id", T.StringType()),
+            T.StructField("username", T.StringType()),
+            T.StructField("verified", T.BooleanType()),
+            T.StructField("public_metrics", T.StructType([T.StructField("followers_count", T.LongType())])),
+        ]))),
+    ])),
+])
