@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that change results, not just speed: every time is read and cut in UTC, and a
 # payload with a repeated key parses with the last value winning, as JSON decoders usually do.
@@ -20,40 +23,38 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder for intermediate results, from ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write below it, so they survive the loss of
-    an executor. It must be set by whoever runs the session (a cluster-wide shared location);
-    nothing here invents a machine-local default.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
-def cut_lineage(df):
-    """Materialise ``df`` under the shared checkpoint folder, cutting its lineage.
-
-    Iterative jobs call this every few rounds so a lost executor recomputes from the last
-    checkpoint, not from the start. With no ``spark.checkpoint.dir`` on a local-mode session
-    (tests, a laptop) a fresh scratch folder is made; on a cluster the setting is required.
+    On a cluster the setting is required: executors and driver must all see the folder. Only a
+    session that runs in one local process (tests, a laptop) gets a scratch folder when it is unset.
     """
-    spark = df.sparkSession
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-        elif sc.master.startswith("local"):
-            import tempfile
-
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="poststream-checkpoints-"))
-        else:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not root:
+            if sc.master != "local" and not sc.master.startswith("local["):
+                raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+            root = tempfile.mkdtemp(prefix="poststream-checkpoints-")
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept under the shared checkpoint folder, without its lineage.
+
+    Iterative jobs call this so that a lost executor costs at most the rounds since.
+    """
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a Parquet table under the shared checkpoint folder and read again.
+
+    Like :func:`cut_lineage`, for wide or large intermediate tables: columnar, compressed, and
+    read back with only the columns a later step needs.
+    """
+    path = f"{checkpoint_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
