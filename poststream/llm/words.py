@@ -73,3 +73,21 @@ def covered(starts: np.ndarray, length: int, total: int) -> np.ndarray:
     np.add.at(change, starts, 1)
     np.add.at(change, np.minimum(starts + length, total), -1)
     return np.cumsum(change[:-1]) > 0
+
+
+def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every ``width`` consecutive values."""
+    size = 1
+    while 2 * size <= width:
+        values = pick(values[:-size], values[size:])
+        size *= 2
+    return pick(values[: len(values) - (width - size)], values[width - size :]) if size < width else values
+
+
+def anchors(grams: np.ndarray, valid: np.ndarray, width: int) -> np.ndarray:
+    """For each window start the hash of its anchor: the smallest of the ``width`` grams inside it.
+
+    Equal windows have equal anchors wherever they stand, so comparing anchors, of which there are
+    few, finds every window that can be repeated. ``valid`` marks the windows that count.
+    """
+    return sliding(grams, width, np.minimum)[valid]
