@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poststream.llm import byte_pairs, quality_rules, simhash, tables
+from poststream.llm import byte_pairs, mixing, quality_rules, repeated_passages, simhash, tables
 from poststream.session import stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -28,6 +28,27 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return docs.join(first, "doc_id", "left_semi").select(COLUMNS)
 
 
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Texts without the passages that an earlier document holds; a text that is all repeats goes.
+
+    Texts with nothing to remove stay as they are, line breaks included.
+    """
+    found = repeated_passages.without_repeats(docs).where("n_removed > 0").select("doc_id", "n_words", "n_removed", "kept")
+    text = F.coalesce("kept", "text")
+    whole = F.coalesce(F.col("n_removed") < F.col("n_words"), F.lit(True))
+    cut = docs.join(found, "doc_id", "left").where(whole).withColumn("text", text)
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+
+
+def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents at their mixing rates: languages keep their tokens, toxic and poor texts get none."""
+    labels = tables.read(spark, sf_dir, "labels", "doc_id", "quality", "toxic")
+    targets = {domain: None if share else 0.0 for domain, share in mixing.TARGETS.items()}
+    copies = mixing.mix(docs, labels, targets).where("copies > 0").select("doc_id", "copies")
+    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(COLUMNS)
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, as packed little-endian 32-bit integers."""
     ranks = byte_pairs.read_ranks()
@@ -38,6 +59,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("quality rules", keep_good),
     ("near-duplicate documents", keep_one_of_near_copies),
+    ("substring deduplication", cut_repeats),
+    ("mixing to target weights", mix_domains),
     ("byte-level encoding", encode),
 ]
 
