@@ -22,8 +22,10 @@ from poststream.llm.words import as_bytes, batches
 from poststream.session import stored
 
 # Labelled documents the classifier is fitted on, at most.
-TRAINING_DOCUMENTS = 3000
+TRAINING_DOCUMENTS = 6000
 BUCKETS = 1 << 18
+# Features the classifier uses for each domain: those most over-represented in its texts.
+TELLING = 120
 PREFIX_BYTES = 4
 TOLERANCE = 1e-2
 # Share of all tokens that each domain should have; a text can be in one language and yet unwanted.
@@ -53,14 +55,23 @@ def posteriors(weights: np.ndarray, buckets: np.ndarray, owner: np.ndarray, n: i
     return scores / scores.sum(axis=1, keepdims=True)
 
 
-def fit(texts: list[bytes], domains: np.ndarray, n_domains: int, steps: int = 40, rate: float = 0.1) -> np.ndarray:
-    """Weights of a logistic classifier, by Adam over all texts at once.
+def telling(buckets: np.ndarray, domains: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each domain the buckets whose texts are most often in it, measured in standard deviations."""
+    counts = np.stack([np.bincount(buckets[domains == k], minlength=BUCKETS) for k in range(len(sizes))])
+    total = counts.sum(axis=0)
+    share = total / max(1, sizes.sum())
+    expected = sizes[:, None] * share
+    excess = (counts - expected) / np.sqrt(np.maximum(expected * (1 - share), 1e-9))
+    excess[:, total < 5] = -np.inf
+    best = np.argsort(-excess, axis=1, kind="stable")[:, :TELLING]
+    return np.unique(best[np.take_along_axis(excess, best, axis=1) > 0])
 
-    Buckets that fewer than three texts have say nothing about others and keep weight zero.
-    """
+
+def fit(texts: list[bytes], domains: np.ndarray, n_domains: int, steps: int = 80, rate: float = 0.1) -> np.ndarray:
+    """Weights of a logistic classifier on the most telling buckets, by Adam over all texts at once."""
     buckets, offsets, _ = features(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    common = np.flatnonzero(np.bincount(buckets, minlength=BUCKETS) >= 3)
+    common = telling(buckets, domains[owner], np.bincount(domains, minlength=n_domains))
     place = np.full(BUCKETS, -1)
     place[common] = np.arange(len(common))
     used = place[buckets] >= 0
