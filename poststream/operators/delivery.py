@@ -116,7 +116,8 @@ def approx_distinct_authors(messages: DataFrame, lg_config_k: int = 14) -> DataF
 
     Hourly sketches are built once and their union gives the days, so the log is read once.
     The sketch counts exactly while a period has few authors and keeps about 1% relative
-    error at any size; the estimate does not depend on row order.
+    error at any size. A sketch that was never merged also remembers the order of its rows, so
+    each is merged with itself before it is read; the estimate then depends on the authors alone.
     """
     valid = parsed_messages(messages).select(
         "publish_time", F.col("attributes")["author_id"].alias("author_id")
@@ -129,7 +130,7 @@ def approx_distinct_authors(messages: DataFrame, lg_config_k: int = 14) -> DataF
     )
     return hourly.select(F.lit("hour").alias("grain"), "period", "sketch").unionByName(
         daily.select(F.lit("day").alias("grain"), "period", "sketch")
-    ).select("grain", "period", F.hll_sketch_estimate("sketch").alias("authors_estimate"))
+    ).select("grain", "period", F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("authors_estimate"))
 
 
 def dead_letter_summary_hourly(messages: DataFrame) -> DataFrame:

@@ -212,8 +212,8 @@ def volume_forecast(minute_counts_final: DataFrame, horizon_hours: int = 24, day
     """Hourly post volume for the ``horizon_hours`` after the last counted hour.
 
     Seasonal-naive with a level: each forecast hour takes the mean of the same hour of day over
-    up to ``days`` previous days, scaled by the ratio of the last day's total to the mean daily
-    total. Output: ``hour``, ``forecast_posts`` and the ``history_days`` behind it.
+    up to ``days`` previous days, scaled by how the hourly mean of the last 24 hours compares with
+    that of the whole span, so a part day at either end does not count as a quiet one. Output: ``hour``, ``forecast_posts`` and the ``history_days`` behind it.
     """
     hourly = minute_counts_final.groupBy(F.date_trunc("hour", "minute").alias("hour")).agg(
         F.sum("num_tweets").alias("posts")
@@ -224,10 +224,9 @@ def volume_forecast(minute_counts_final: DataFrame, horizon_hours: int = 24, day
     profile = recent.groupBy(F.hour("hour").alias("hod")).agg(
         F.avg("posts").alias("mean_posts"), F.countDistinct(F.to_date("hour")).alias("history_days")
     )
-    daily = recent.groupBy(F.to_date("hour").alias("day")).agg(F.sum("posts").alias("posts"))
-    level = daily.agg(
-        (F.max_by("posts", "day") / F.avg("posts")).alias("level")
-    ).scalar()
+    hours = F.timestamp_diff("HOUR", F.min("hour"), F.max("hour")) + 1
+    latest = F.sum(F.when(F.col("hour") > last_hour - F.expr("INTERVAL 24 HOURS"), F.col("posts")))
+    level = recent.agg((latest / F.least(hours, F.lit(24)) / (F.sum("posts") / hours)).alias("level")).scalar()
     future = recent.agg(F.max("hour").alias("h")).select(
         F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("i"), "h"
     ).select((F.col("h") + F.make_interval(hours=F.col("i"))).alias("hour"))

@@ -206,13 +206,6 @@ def mention_edges_resolved(mentions: DataFrame, directory: DataFrame) -> DataFra
     )
 
 
-def post_tokens(post_table: DataFrame) -> DataFrame:
-    """One row per post and token occurrence position: (post_id, lang, token)."""
-    return post_table.filter(F.col("text").isNotNull()).select(
-        "post_id", "lang", F.explode(TX.words(F.col("text"))).alias("token")
-    )
-
-
 def token_frequencies_by_lang(post_table: DataFrame) -> DataFrame:
     per_post = post_table.filter(F.col("text").isNotNull()).select(
         "post_id", "lang", F.explode(TX.words(F.col("text"))).alias("token")

@@ -123,19 +123,6 @@ TABLES = {
 }
 
 # The enriched post as published: a post, its embedded user and the rule it was tagged with.
-ENRICHED_POST = T.StructType(
-    list(POST.fields)
-    + [T.StructField("user", USER), T.StructField("stream_rule", T.StringType())]
-)
-
-DEAD_LETTER = T.StructType([
-    T.StructField("message_id", T.StringType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("payload", T.StringType()),
-    T.StructField("payload_bytes", T.BinaryType()),
-])
-
 # Narrow read of feed responses for jobs that only need to know whether a post is present,
 # its ids, the included users' ids and the errors.
 FEED_RESPONSES_ENVELOPE = T.StructType([

@@ -7,6 +7,7 @@ Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from poststream import schemas
@@ -28,6 +29,19 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     return spark.read.schema(schema or schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+def read_if_present(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+    """A stored table, or None when nothing was ever written at ``path``.
+
+    Any other failure is raised: taking an unreadable table for an empty one would lose its state.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_table_stream(
     spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

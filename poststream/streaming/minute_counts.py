@@ -26,7 +26,7 @@ from poststream.operators.counts import format_window_start, minute_of
 from poststream.operators.lateness import ALLOWED_LATENESS_SECONDS
 from poststream.operators.parsing import decode_messages
 from poststream.sources.sinks import write_counts
-from poststream.sources.tables import read_table_stream
+from poststream.sources.tables import read_if_present, read_table_stream
 
 STATE_SCHEMA = "window_start timestamp, n bigint, panes int, fired boolean"
 COUNTS_SCHEMA = "timestamp string, num_tweets string"
@@ -34,9 +34,8 @@ COUNTS_SCHEMA = "timestamp string, num_tweets string"
 
 def _previous(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame | None:
     """The state written by the latest batch before ``batch_id``, or None."""
-    try:
-        saved = spark.read.schema(schema + ", batch long").parquet(folder)
-    except Exception:
+    saved = read_if_present(spark, schema + ", batch long", folder)
+    if saved is None:
         return None
     last = saved.filter(F.col("batch") < batch_id).agg(F.max("batch")).collect()[0][0]
     if last is None:

@@ -28,7 +28,7 @@ from poststream.operators.feed import (
 )
 from poststream.operators.parsing import decode_messages
 from poststream.sources.sinks import publish_messages, write_archive
-from poststream.sources.tables import read_table_stream
+from poststream.sources.tables import read_if_present, read_table_stream
 
 def enriched_posts(responses: DataFrame, rule: str) -> DataFrame:
     """Posts matching ``rule``: unwrapped, first included user embedded, fields projected and
@@ -79,13 +79,10 @@ def publish_batch(batch: DataFrame, batch_id: int, out: str, rule: str, once: bo
             (F.col("id") == F.col("pid")) & (F.struct("received_at", "source_file", "line_no") == F.col("k")),
             "left_semi",
         ).dropDuplicates(["source_file", "line_no"])
-        try:
-            seen = spark.read.schema("id string, batch_id long").parquet(f"{out}/_published_ids").filter(
-                F.col("batch_id") < batch_id
-            )
-            posts = posts.join(seen.select(F.col("id").alias("pid")), F.col("id") == F.col("pid"), "left_anti")
-        except Exception:
-            pass
+        seen = read_if_present(spark, "id string, batch_id long", f"{out}/_published_ids")
+        if seen is not None:
+            earlier = seen.filter(F.col("batch_id") < batch_id).select(F.col("id").alias("pid"))
+            posts = posts.join(earlier, F.col("id") == F.col("pid"), "left_anti")
         posts.select("id").write.mode("overwrite").parquet(f"{out}/_published_ids/batch_id={batch_id}")
     messages = to_messages(posts).persist()
     publish_messages(messages, f"{out}/post_messages.parquet", batch_id)

@@ -25,3 +25,10 @@ def test_forecast_next_day(spark):
         assert r.forecast_posts == pytest.approx((h + 1) * 4 / 3 * level)
         assert r.history_days == 3
     assert all(r.forecast_posts >= 0 for r in out)
+
+
+def test_part_day_at_the_end_does_not_lower_the_forecast(spark):
+    # Made-up counts: 60 posts in every hour, ending one hour into the fourth day.
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    counts = spark.createDataFrame([(start + dt.timedelta(hours=h), 60) for h in range(73)], "minute timestamp, num_tweets long")
+    assert {round(r.forecast_posts, 6) for r in volume_forecast(counts).collect()} == {60.0}
