@@ -45,40 +45,6 @@ def top_level_kind(text: Column) -> Column:
     )
 
 
-# Kind of a variant value from the leading word of its type name; DECIMAL needs its scale.
-TYPE_NAME_KINDS = {
-    "VOID": "null",
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "TINYINT": "integer",
-    "SMALLINT": "integer",
-    "INT": "integer",
-    "BIGINT": "integer",
-    "FLOAT": "float",
-    "DOUBLE": "float",
-    "OBJECT": "object",
-    "ARRAY": "array",
-}
-
-
-def kind_of_type_name(t: Column) -> Column:
-    """JSON kind from a ``schema_of_variant`` type name."""
-    lookup = F.create_map(*[F.lit(x) for kv in TYPE_NAME_KINDS.items() for x in kv])
-    base = F.regexp_extract(t, r"^([A-Z]+)", 1)
-    return F.when(base == "DECIMAL", F.when(t.endswith(",0)"), F.lit("integer")).otherwise(F.lit("float"))).otherwise(
-        F.try_element_at(lookup, base)
-    )
-
-
-def variant_kind(v: Column) -> Column:
-    """JSON kind of a variant value: string, integer, float, boolean, object, array or null.
-
-    A SQL null (absent path) gives null. Integers are numbers written without fraction or
-    exponent, which the parser stores as integral types or as a decimal of scale zero.
-    """
-    return kind_of_type_name(F.schema_of_variant(v))
-
-
 def _at(v: Column, path: str) -> Column:
     return F.variant_get(v, path, "variant")
 
@@ -90,9 +56,13 @@ def json_string(v: Column, path: str = "$") -> Column:
 
 
 def json_bigint(v: Column, path: str = "$") -> Column:
-    """The integer at ``path``; null when absent, not an integer, or beyond 64 bits."""
+    """The integer at ``path``; null when absent, beyond 64 bits or another number (``1.0`` included).
+
+    The parser stores every integer of 64 bits as an integral type, all other numbers as
+    decimals or doubles.
+    """
     x = _at(v, path)
-    return F.when(variant_kind(x) == "integer", F.try_variant_get(x, "$", "bigint"))
+    return F.when(F.schema_of_variant(x).isin(*INTEGER_TYPES), F.variant_get(x, "$", "bigint"))
 
 
 def json_boolean(v: Column, path: str = "$") -> Column:
