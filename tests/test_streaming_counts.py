@@ -5,8 +5,10 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from poststream.streaming.minute_counts import read_counts_table, start_minute_counts
+from poststream.plans.message_log import message_log_to_minute_counts
+from poststream.streaming.minute_counts import flush_panes, read_counts_table, start_minute_counts
 from tests.helpers import ts
 
 # Micro-batches of publish times made up for the test; each becomes one landed file.
@@ -74,3 +76,31 @@ def test_panes_follow_the_trace(spark, scratch_dir):
     before = sorted(read_counts_table(spark, f"{out}/counts").collect())
     run(spark, root, out)
     assert sorted(read_counts_table(spark, f"{out}/counts").collect()) == before
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_replayed_log_counts_as_the_batch_job(spark, data_root, scratch_dir, files):
+    """The log landed in order of arrival, cut between instants; a second run adds nothing."""
+    log = pq.read_table(f"{data_root}/sf0.01/post_messages.parquet").sort_by("received_at")
+    instants = log["received_at"].to_pylist()
+    cuts = [0]
+    for k in range(1, files):
+        cut = k * len(log) // files
+        while instants[cut] == instants[cut - 1]:
+            cut += 1
+        cuts.append(cut)
+    folder = os.path.join(scratch_dir, "landed", "post_messages.parquet")
+    os.makedirs(folder)
+    for k, (start, end) in enumerate(zip(cuts, [*cuts[1:], len(log)])):
+        path = os.path.join(folder, f"part-{k}.parquet")
+        pq.write_table(log.slice(start, end - start), path)
+        os.utime(path, (1_000_000 + k, 1_000_000 + k))
+    out = os.path.join(scratch_dir, "out")
+    for _ in range(2):
+        run(spark, os.path.dirname(folder), out)
+        flush_panes(spark, f"{out}/counts", f"{out}/state")
+        final = {}
+        for row in read_counts_table(spark, f"{out}/counts").collect():
+            final[row.timestamp] = max(final.get(row.timestamp, 0), int(row.num_tweets))
+        expected = message_log_to_minute_counts(spark, f"{data_root}/sf0.01").collect()
+        assert final == {row[0]: int(row[1]) for row in expected}
