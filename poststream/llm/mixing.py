@@ -67,10 +67,13 @@ def telling(buckets: np.ndarray, domains: np.ndarray, sizes: np.ndarray) -> np.n
     return np.unique(best[np.take_along_axis(excess, best, axis=1) > 0])
 
 
-def fit(texts: list[bytes], domains: np.ndarray, n_domains: int, steps: int = 80, rate: float = 0.1) -> np.ndarray:
-    """Weights of a logistic classifier on the most telling buckets, by Adam over all texts at once."""
-    buckets, offsets, _ = features(texts)
-    owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
+def fit(texts: list[np.ndarray], domains: np.ndarray, n_domains: int, steps: int = 80, rate: float = 0.1) -> np.ndarray:
+    """Weights of a logistic classifier on the most telling buckets, by Adam over all texts at once.
+
+    ``texts`` holds the buckets of each text.
+    """
+    buckets = np.concatenate(texts)
+    owner = np.repeat(np.arange(len(texts)), [len(own) for own in texts])
     common = telling(buckets, domains[owner], np.bincount(domains, minlength=n_domains))
     place = np.full(BUCKETS, -1)
     place[common] = np.arange(len(common))
@@ -93,15 +96,23 @@ def fit_domains(documents: DataFrame, labels: DataFrame, domains: list[str], lim
     """Classifier of ``domains`` from at most ``limit`` labelled documents, picked by a hash of their id.
 
     A toxic text is in ``toxic``, another of low quality in ``poor``, and any other in its language.
+    Whole texts are read in the tasks; only the distinct buckets of each, at most ``BUCKETS``, leave them.
     """
     known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("quality").alias("quality"))
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").otherwise(F.col("lang"))
-    rows = documents.join(F.broadcast(picked), "doc_id").select(domain.alias("domain"), F.substring("text", 1, 1 << 16).alias("text"))
-    found = rows.where(F.col("domain").isin(domains)).toArrow()
-    if not found.num_rows:
+    rows = documents.join(F.broadcast(picked), "doc_id").select(domain.alias("domain"), "text")
+
+    def measure(parts):
+        for part in parts:
+            found = [np.unique(features([text])[0]).astype(np.int32).tobytes() for text in as_bytes(part["text"])]
+            yield pa.RecordBatch.from_arrays([part["domain"], pa.array(found, pa.binary())], ["domain", "buckets"])
+
+    found = rows.where(F.col("domain").isin(domains)).mapInArrow(measure, "domain string, buckets binary").collect()
+    if not found:
         return np.zeros((len(domains), BUCKETS + 1), np.float32)
-    return fit(as_bytes(found["text"].combine_chunks()), np.array([domains.index(d) for d in found["domain"].to_pylist()]), len(domains))
+    texts = [np.frombuffer(row.buckets, np.int32) for row in found]
+    return fit(texts, np.array([domains.index(row.domain) for row in found]), len(domains))
 
 
 def classify(documents: DataFrame, weights: np.ndarray) -> DataFrame:
