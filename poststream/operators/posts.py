@@ -25,6 +25,7 @@ POST_FIELDS = (
     "references",
     "stream_rule",
 )
+VERSION_FIELDS = [c for c in POST_FIELDS if c != "post_id"]
 
 
 def post_columns(v):
@@ -52,15 +53,14 @@ def post_deliveries(messages: DataFrame) -> DataFrame:
     ).filter(F.col("post_id").isNotNull())
 
 
-def latest_versions(deliveries: DataFrame) -> DataFrame:
+def latest_versions(deliveries: DataFrame, *fields: str) -> DataFrame:
     """One row per post id: the delivery with the latest publish_time, then greatest message_id.
 
-    Also ``first_published`` (earliest publish_time of the id) and ``copies`` (distinct
+    Only the named post ``fields`` are carried through the shuffle; all of them by default. Also ``first_published`` (earliest publish_time of the id) and ``copies`` (distinct
     message ids). A single aggregation with map-side partial aggregation, so a post delivered
     very many times does not gather its copies in one task before they are reduced.
     """
-    fields = [c for c in POST_FIELDS if c != "post_id"]
-    latest = F.max_by(F.struct(*fields), F.struct("publish_time", "message_id"))
+    latest = F.max_by(F.struct(*(fields or VERSION_FIELDS)), F.struct("publish_time", "message_id"))
     return (
         deliveries.groupBy("post_id")
         .agg(
@@ -72,13 +72,9 @@ def latest_versions(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def posts(messages: DataFrame) -> DataFrame:
-    """The post table: latest version of every post in the log."""
-    return latest_versions(post_deliveries(messages))
-
-
-
-VERSION_FIELDS = [c for c in POST_FIELDS if c != "post_id"]
+def posts(messages: DataFrame, *fields: str) -> DataFrame:
+    """The post table: latest version of every post in the log, with the named fields or all."""
+    return latest_versions(post_deliveries(messages), *fields)
 
 
 def post_table_rows(deliveries: DataFrame) -> DataFrame:

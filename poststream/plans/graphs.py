@@ -9,18 +9,18 @@ from poststream.sources import read_post_messages
 
 
 def conversation_components(spark: SparkSession, root: str) -> DataFrame:
-    return graphs.conversation_components(posts.posts(read_post_messages(spark, root)))
+    return graphs.conversation_components(posts.posts(read_post_messages(spark, root), "references"))
 
 
 def thread_roots(spark: SparkSession, root: str) -> DataFrame:
-    return graphs.thread_roots(posts.posts(read_post_messages(spark, root)))
+    return graphs.thread_roots(posts.posts(read_post_messages(spark, root), "references"))
 
 
 def thread_sizes(spark: SparkSession, root: str) -> DataFrame:
-    table = posts.posts(read_post_messages(spark, root))
+    table = posts.posts(read_post_messages(spark, root), "author_id", "references")
     return graphs.thread_sizes(table, graphs.thread_roots(table))
 
 
 def reply_graph_pagerank(spark: SparkSession, root: str) -> DataFrame:
-    nodes, edges = graphs.author_graph(posts.posts(read_post_messages(spark, root)))
+    nodes, edges = graphs.author_graph(posts.posts(read_post_messages(spark, root), "author_id", "references"))
     return graphs.pagerank(nodes, edges)
