@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from poststream.session import cut_lineage
 
-CHECKPOINT_EVERY = 4
-
 
 def id_order(post_id: Column) -> Column:
     """A sort key that orders digit strings as unsigned integers, ties broken by the text."""
@@ -54,7 +52,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, root)``: every node with the smallest node of its component.
 
     ``nodes`` has one column ``node`` and ``edges`` columns ``a``, ``b`` of the same ordered
@@ -64,15 +62,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     """
     current = edges.filter(F.col("a") != F.col("b")).select("a", "b").distinct()
     current = cut_lineage(current)
-    for round_no in range(max_rounds):
+    changed = 1
+    while changed:
         nxt = _small_star(_large_star(current))
         nxt = cut_lineage(nxt)
         changed = nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).limit(1).count()
         current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     roots = current.groupBy("a").agg(F.min("b").alias("root"))
     return nodes.join(roots.withColumnRenamed("a", "node"), "node", "left").select(
         "node", F.coalesce("root", "node").alias("root")
@@ -103,12 +98,13 @@ def conversation_components(post_table: DataFrame) -> DataFrame:
     )
 
 
-def thread_roots(post_table: DataFrame, max_rounds: int = 64) -> DataFrame:
+def thread_roots(post_table: DataFrame) -> DataFrame:
     """Root and depth of every post, following first references back by pointer doubling.
 
     Each round replaces a post's pointer by its pointer's pointer and adds their step counts,
     so a chain of any length settles in about log2(length) rounds. A post whose chain revisits
-    a post never reaches a root and gets null root and depth.
+    a post never reaches a root and gets null root and depth: its steps double each round until
+    they exceed the number of posts, which no chain to a root can.
     """
     posts = post_table.select("post_id", F.get("references", 0)["id"].alias("first_ref"))
     known = post_table.select(F.col("post_id").alias("first_ref"))
@@ -122,7 +118,8 @@ def thread_roots(post_table: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.col("parent_id").isNull().alias("done"),
     )
     ptr = cut_lineage(ptr)
-    for round_no in range(max_rounds):
+    pending = 1
+    while pending:
         hop = ptr.select(
             F.col("post_id").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("steps").alias("steps2"),
             F.col("done").alias("done2"),
@@ -133,11 +130,8 @@ def thread_roots(post_table: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(F.col("done"), F.col("steps")).otherwise(F.col("steps") + F.col("steps2")).alias("steps"),
             (F.col("done") | F.col("done2")).alias("done"),
         )
-        nxt = cut_lineage(nxt)
-        ptr = nxt
+        ptr = cut_lineage(nxt)
         pending = ptr.filter(~F.col("done") & (F.col("steps") <= total)).limit(1).count()
-        if pending == 0:
-            break
     return nodes.join(ptr, "post_id").select(
         "post_id",
         "parent_id",
@@ -182,7 +176,7 @@ def author_graph(post_table: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 400, block: int = 20) -> DataFrame:
+             block: int = 20) -> DataFrame:
     """Weighted PageRank: ranks sum to 1 and the rank of nodes without out-edges spreads evenly.
 
     With a uniform teleport and dangling rank spread evenly, the PageRank vector is the fixed
@@ -213,12 +207,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         )
 
     x = cut_lineage(base_nodes.select("node", F.lit(teleport).alias("x")))
-    done = 0
-    while done < max_iter:
+    while True:
         for _ in range(block):
             x = step(x)
         x = cut_lineage(x)
-        done += block
         nxt = step(x)
         total, delta = (
             nxt.withColumnRenamed("x", "x2")

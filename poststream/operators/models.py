@@ -8,6 +8,7 @@ so both run distributed. Only fitted model coefficients live on the driver.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark import StorageLevel
 
@@ -167,17 +168,17 @@ def near_duplicate_posts(post_table: DataFrame, threshold: float = 0.8, bands: i
     )
 
 
-def heavy_hitter_tokens(post_table: DataFrame, support: float = 0.001, counters: int = 4000) -> DataFrame:
+def heavy_hitter_tokens(post_table: DataFrame, support: float = 0.001) -> DataFrame:
     """Tokens with at least ``support`` of all token occurrences, counted in bounded memory.
 
-    Each task folds its token stream batch by batch into a Misra-Gries summary of ``counters``
-    counters; summaries are merged by summing and cutting again at the ``counters + 1``-th
+    Each task folds its token stream batch by batch into a Misra-Gries summary of
+    ``k = 4 / support`` counters; summaries are merged by summing and cutting again at the ``k + 1``-th
     largest count (mergeable summaries, Agarwal et al., PODS 2012). Estimates undercount by at
-    most N / (counters + 1); a token is reported when its estimate reaches
-    ``support - 1 / (counters + 1)`` of N, which keeps every token at ``support`` and none
+    most N / (k + 1); a token is reported when its estimate reaches
+    ``support - 1 / (k + 1)`` of N, which keeps every token at ``support`` and none
     below half of it.
     """
-    k = counters
+    k = math.ceil(4 / support)
     tokens = post_table.filter(F.col("text").isNotNull()).select(F.explode(TX.words(F.col("text"))).alias("token"))
 
     def summarise(batches):
