@@ -30,8 +30,6 @@ PREFIX_BYTES = 4
 TOLERANCE = 1e-2
 # Share of all tokens that each domain should have; a text can be in one language and yet unwanted.
 TARGETS = {"en": 0.6, "de": 0.14, "fr": 0.14, "es": 0.12, "poor": 0.0, "toxic": 0.0}
-# Rates this near to a whole number are taken for it, so that few documents are left to chance.
-ROUNDING = 0.3
 
 
 def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,9 +167,12 @@ def fit_rates(classified: DataFrame, targets: list[float | None]) -> DataFrame:
 
 
 def copies(rate: Column, doc_id: Column) -> Column:
-    """Whole number of uses: the rate, rounded up or down by a fixed chance of the document's own."""
+    """Whole number of uses: the rate, rounded up or down by a fixed chance of the document's own.
+
+    On average a document is used as often as its rate says, so the domains' tokens keep their totals.
+    """
     chance = F.pmod(F.xxhash64(doc_id, F.lit("mix")), F.lit(1_000_003)) / 1_000_003
-    return F.floor(rate + ROUNDING + (1 - 2 * ROUNDING) * chance).cast("long")
+    return F.floor(rate + chance).cast("long")
 
 
 def mix(documents: DataFrame, labels: DataFrame, targets: dict[str, float | None]) -> DataFrame:

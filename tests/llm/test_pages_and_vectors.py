@@ -90,6 +90,16 @@ def test_rates_reach_the_targets(spark):
     assert mixing.fit_rates(frame.limit(0), [0.5, 0.5, 0.0]).count() == 0
 
 
+def test_copies_bring_tokens_to_the_targets(spark):
+    have, targets = [0.6, 0.22, 0.18], [0.55, 0.25, 0.2]
+    domain = np.repeat(np.arange(3), [int(20_000 * share) for share in have])
+    rows = [(i, 100, np.eye(3)[k].tolist()) for i, k in enumerate(domain)]
+    rated = mixing.fit_rates(spark.createDataFrame(rows, "doc_id long, n_tokens long, domains array<double>"), targets)
+    used = rated.withColumn("rate", mixing.copies(rated.rate, rated.doc_id))
+    totals = mixing.domain_totals(used, 3)
+    assert np.allclose(totals / totals.sum(), targets, atol=0.01)
+
+
 def test_toxic_documents_get_no_copies(spark, data_root):
     root = f"{data_root}/sf0.1"
     documents, labels = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "labels"))
