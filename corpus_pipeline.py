@@ -41,10 +41,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents at their mixing rates: languages keep their tokens, toxic and poor texts get none."""
+    """Documents used as often as brings languages to their target shares; toxic and poor texts get no use."""
     labels = tables.read(spark, sf_dir, "labels", "doc_id", "quality", "toxic")
-    targets = {domain: None if share else 0.0 for domain, share in mixing.TARGETS.items()}
-    copies = mixing.mix(docs, labels, targets).where("copies > 0").select("doc_id", "copies")
+    copies = mixing.mix(docs, labels, mixing.TARGETS).where("copies > 0").select("doc_id", "copies")
     repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(COLUMNS)
 
