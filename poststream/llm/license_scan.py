@@ -1,8 +1,9 @@
 """License scan: text blocks that contain most of a known notice, and exact phrases.
 
-The notices are joined to the lines of all documents by set similarity. Words are ordered by how
-many documents hold them, rarest first. A line that holds at least ``threshold`` of a notice's
-words must hold one of the notice's few rarest, so only those join (prefix filter); a line with too
+The notices are joined to the text blocks of all documents by set similarity. Blocks are lines, and
+the words around every line break, as notices are often wrapped. Words are ordered by how many
+documents hold them, rarest first. A block that holds at least ``threshold`` of a notice's
+words must hold one of the notice's few rarest, so only those join (prefix filter); a block with too
 few words drops out (length filter), and so does one whose first shared word comes too late in the
 order for enough words to be left (positional filter). What remains is counted exactly.
 Everything runs as DataFrame expressions.
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from poststream.llm import tables
 
-# Words of notices by label. Every notice is one sentence, as found on a line of its own.
+# Words of notices by label. Every notice is one sentence, on one line or wrapped over several.
 NOTICES = [
     ("apache", "licensed under the apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
@@ -110,24 +111,42 @@ def lower_words(text: Column) -> Column:
     return F.array_distinct(F.split(lower_ascii(F.array_join(F.array_distinct(raw_words(text)), " ")), " "))
 
 
+def text_blocks(documents: DataFrame, width: int) -> DataFrame:
+    """``doc_id, line, block``: every line with words, and the words around the break that ends it.
+
+    Those are up to ``width - 1`` on either side, over as many lines as they take, so every run of
+    ``width`` words is in a block of the line it begins in.
+    """
+    first_words = lambda text: F.regexp_extract(text, f"^(?:[{GAP}]*+[^{GAP}]++){{0,{width - 1}}}", 0)
+    numbered = F.transform(F.split("text", "\n", -1), lambda text, i: F.struct(i.alias("line"), text.alias("text")))
+    following = lambda i: first_words(F.array_join(F.slice("heads", i + 2, width - 1), " "))
+    around = lambda text, i: F.concat_ws(" ", F.reverse(first_words(F.reverse(text))), following(i))
+    return (
+        documents.select("doc_id", F.filter(numbered, lambda own: own.text.rlike(f"[^{GAP}]")).alias("lines"))
+        .select("doc_id", "lines", F.transform("lines", lambda own: first_words(own.text)).alias("heads"))
+        .select("doc_id", F.explode(F.transform("lines", lambda own, i: F.struct(own.line.alias("line"), F.array(own.text, around(own.text, i)).alias("blocks")))).alias("own"))
+        .select("doc_id", "own.line", F.explode("own.blocks").alias("block"))
+    )
+
+
 def similar_blocks(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshold: float = THRESHOLD) -> DataFrame:
-    """Every pair of a document's line and a notice of whose words it holds at least ``threshold``.
+    """Every pair of a document's text block and a notice of whose words it holds at least ``threshold``.
 
-    Returns ``doc_id, line, label, notice, containment``. Null texts have no lines.
+    Returns ``doc_id, line, label, notice, containment``, with the line the block begins in. Null
+    texts have no blocks.
     """
     found = notice_index(documents, notices, threshold)
     # A few rows per notice, whatever the corpus: kept as literals so it is not counted again.
     rows = found.collect()
     index = documents.sparkSession.createDataFrame(rows, found.schema)
     rare = any_of(sorted({row.word for row in rows}))
-    lines = (
-        documents.where(F.col("text").rlike(rare))
-        .select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "block"))
+    blocks = (
+        text_blocks(documents.where(F.col("text").rlike(rare)), max(len(notice.split()) for _, notice in notices))
         .where(F.col("block").rlike(rare))
         .select("doc_id", "line", lower_words(F.col("block")).alias("block_words"))
     )
     return (
-        lines.select("*", F.explode("block_words").alias("word"))
+        blocks.select("*", F.explode("block_words").alias("word"))
         .join(F.broadcast(index), "word")
         .where(F.size("block_words") >= F.col("needed"))
         .where(F.size("notice_words") - F.col("place") >= F.col("needed"))
@@ -141,7 +160,7 @@ def similar_blocks(documents: DataFrame, notices: list[tuple[str, str]] = NOTICE
 def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
     """License phrases and notices of every document in the folder ``root``.
 
-    ``score`` is the largest share of a notice's words that one line holds, 0 without a notice.
+    ``score`` is the largest share of a notice's words that one text block holds, 0 without a notice.
     """
     documents = tables.read(spark, root, "documents", "doc_id", "text")
     notices = (

@@ -183,7 +183,7 @@ def test_license_phrases_and_notices(spark, empty):
     cases = {
         0: ("All rights reserved. CC-BY cc by!", (7, 3, 0, 5, "cc-by,reserved", "cc-by,reserved")),
         1: ("x\nReleased under the MIT License.\ny", (7, 0, None, None, "", "mit")),
-        2: ("Released under\nthe MIT License.", (5, 0, None, None, "", "")),
+        2: ("Released under\nthe MIT License.", (5, 0, None, None, "", "mit")),
         3: ("GNU General  Public\nLicense, écc by", (6, 1, 1, 1, "gpl", "gpl")),
         4: (None, (0, 0, None, None, "", "")),
         5: ("", (0, 0, None, None, "", "")),
@@ -195,5 +195,18 @@ def test_license_phrases_and_notices(spark, empty):
     for i, (_, expected) in cases.items():
         row = places[i]
         assert (row.n_words, row.n_base, row.first_word, row.last_word, ",".join(row.base_labels)) == expected[:5]
-    assert notices == {0: set(), 1: {"mit"}, 2: set()}
+    assert notices == {0: set(), 1: {"mit"}, 2: {"mit"}}
     assert license_scan.similar_blocks(empty).count() == 0
+
+
+def test_notices_wrapped_over_lines_are_found(spark):
+    cases = {
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+        "gpl": "This program is free software: you can redistribute it and/or modify\r\nit under the terms of the GNU General Public License as published",
+        "mit": "é 漢 😀 Permission is\nhereby granted, free\n *\n * of charge, to any\n * person obtaining\na copy of this\nsoftware and",
+        "": "the license of the\n" + "word " * 40 + "\nreleased under mit",
+    }
+    frame = spark.createDataFrame(list(enumerate(cases.values())), "doc_id long, text string")
+    rows = license_scan.similar_blocks(frame).select("doc_id", "label", "line", "containment").distinct().collect()
+    assert {(r.doc_id, r.label) for r in rows} == {(0, "bsd"), (1, "gpl"), (2, "mit")}
+    assert all(max(r.containment for r in rows if r.doc_id == i) == 1 for i in range(3))
