@@ -40,6 +40,8 @@ AROUND = set(
 )
 # Pages a text must be the same on before it counts as the template's.
 TEMPLATE_PAGES = 10
+# Levels a tree has of its own; what stands deeper is kept in the last of them.
+LEVELS = 100
 VARIES = "*"
 
 
@@ -68,7 +70,8 @@ def parse(page: str) -> Node:
     """Tree of a page's blocks. Text outside any inner block is a block labelled ``#text``.
 
     Inline markup is dropped, a line break counts as white space, and elements that are never
-    closed end with the element around them.
+    closed end with the element around them. Elements below ``LEVELS`` others put their content into
+    the one around them, except that parts around an article stay apart.
     """
     root = Node("")
     open_nodes, pieces, position = [root], [], 0
@@ -99,8 +102,12 @@ def parse(page: str) -> Node:
                 open_nodes.pop()
         names = sorted({word for found in NAMED.findall(token[4]) for word in re.findall("[a-z]+", "".join(found).lower())})
         node = Node(".".join([name, *names]))
-        open_nodes[-1].children.append(node)
-        if name not in EMPTY and len(open_nodes) < 100:
+        apart = is_around(node.label) and not any(is_around(outer.label) for outer in open_nodes[LEVELS:])
+        if name in EMPTY or len(open_nodes) < LEVELS or apart:
+            open_nodes[-1].children.append(node)
+        else:
+            node.children = open_nodes[-1].children
+        if name not in EMPTY:
             open_nodes.append(node)
     pieces.append(page[position:])
     end_block()

@@ -29,6 +29,13 @@ def test_main_text_of_single_pages(spark, page, text):
     assert [r.text for r in main_text.extract_text(pages).collect()] == [text]
 
 
+@pytest.mark.parametrize("depth", [3, 110, 5000])
+def test_text_in_and_after_deeply_nested_elements_is_kept(depth):
+    inner = "<div>" * depth + "deep<nav><ul><li>menu</ul></nav>on" + "</div>" * depth
+    tree = main_text.parse(f"<div><article><p>first</p>{inner}<p>after</p></article></div><footer>end</footer>")
+    assert main_text.blocks(tree, main_text.article_path(main_text.wrapper_of(tree)), set()) == ["first", "deep", "on", "after"]
+
+
 def test_text_that_never_changes_on_a_host_is_the_templates(spark):
     page = "<body><div><h2>Title {0}</h2><p>First story {0} and more of it</p><p>Second part {0}</p></div><div>Sign up now</div></body>"
     rows = [(i, f"http://a.example/{i}", page.format(i), "", "", "") for i in range(30)]
