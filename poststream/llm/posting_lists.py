@@ -25,8 +25,8 @@ from poststream.session import stored
 NEIGHBOURS = 20
 # Distinct vectors per list aimed at, vectors the centroids are fitted on, and the fewest of these per centroid.
 LIST_ROWS, SAMPLE_ROWS, SAMPLE_PER_LIST = 400, 20_000, 20
-# Rows of a list, and queries, that one task compares at once.
-BLOCK_ROWS = 4096
+# Queries that are held in memory together, and parts into which the vectors they read are dealt.
+QUERY_ROWS, PARTS = 16_384, 16
 # A vector enters up to so many lists, none farther than its nearest by more than this factor.
 COPIES, BOUNDARY = 4, 1.2
 LINKS = 16
@@ -138,19 +138,13 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(0, squares - 2 * left @ right.T)
 
 
-def best_rows(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(query, point)`` places of the ``count`` largest inner products of each query; of equal ones the first points."""
-    scores = queries @ points.T
-    if len(points) <= count:
-        return np.nonzero(np.ones(scores.shape, bool))
+def best(scores: np.ndarray, count: int) -> np.ndarray:
+    """Marks the ``count`` largest of each row, of equal ones the first."""
+    if scores.shape[1] <= count:
+        return np.ones(scores.shape, bool)
     last = -np.partition(-scores, count - 1, axis=1)[:, count - 1 : count]
     more, even = scores > last, scores == last
-    return np.nonzero(more | (even & (np.cumsum(even, axis=1) <= count - more.sum(axis=1, keepdims=True))))
-
-
-def measure(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Inner product of each pair of rows, added up in one order whatever else is compared."""
-    return (queries * points).sum(axis=1)
+    return more | (even & (np.cumsum(even, axis=1) <= count - more.sum(axis=1, keepdims=True)))
 
 
 def distinct_vectors(vectors: DataFrame, count: int) -> DataFrame:
@@ -174,8 +168,9 @@ def needed_ratio(points: DataFrame, queries: DataFrame, centroids: Centroids, co
         for part in parts:
             if part.num_rows:
                 own = matrix(part["embedding"])
-                row, place = best_rows(asked, own, count)
-                columns = [pa.array(row), pa.array(measure(asked[row], own[place])), part["point"].take(pa.array(place)), part["embedding"].take(pa.array(place))]
+                scores = asked @ own.T
+                row, place = np.nonzero(best(scores, count))
+                columns = [pa.array(row), pa.array(scores[row, place]), part["point"].take(pa.array(place)), part["embedding"].take(pa.array(place))]
                 yield pa.RecordBatch.from_arrays(columns, ["query", "score", "point", "embedding"])
 
     kind = points.schema["embedding"].dataType.simpleString()
@@ -205,8 +200,68 @@ def _with_lists(rows: DataFrame, centroids: Centroids, choose) -> DataFrame:
     return rows.mapInArrow(deal, f"{schema}, list int")
 
 
+class Ranking:
+    """The nearest vectors so far of some queries, while vectors stream by in order of their ids."""
+
+    def __init__(self, count: int):
+        self.count, self.ids, self.queries, self.last = count, [], [], None
+
+    def ask(self, ids: np.ndarray, queries: np.ndarray) -> None:
+        self.ids.append(ids)
+        self.queries.append(queries)
+
+    def compare(self, ids: np.ndarray, points: np.ndarray) -> None:
+        if self.last is None:
+            self.ids, self.queries = np.concatenate(self.ids), np.concatenate(self.queries)
+            self.scores = np.full((len(self.ids), self.count), -np.inf)
+            self.found = np.full(self.scores.shape, -1, np.int64)
+        # A vector from several lists comes several times in a row.
+        new = np.append(ids[:1] != self.last, ids[1:] != ids[:-1])
+        ids, points, self.last = ids[new], points[new], ids[-1]
+        for low in range(0, len(self.ids), BATCH):
+            some = slice(low, low + BATCH)
+            scores = np.concatenate([self.scores[some], self.queries[some] @ points.T], axis=1)
+            row, place = np.nonzero(best(scores, self.count))
+            earlier = self.found[some][row, np.minimum(place, self.count - 1)]
+            found = np.where(place < self.count, earlier, np.append(ids, -1)[np.maximum(place - self.count, -1)])
+            self.scores[some], self.found[some] = scores[row, place].reshape(-1, self.count), found.reshape(-1, self.count)
+
+    def result(self) -> pa.RecordBatch:
+        row, place = np.nonzero(np.isfinite(self.scores)) if self.last is not None else ([], [])
+        columns = [self.ids[row], self.found[row, place], self.scores[row, place]] if len(row) else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "point", "score"])
+
+
+def _compare(rows: DataFrame, count: int) -> DataFrame:
+    """``query_id, point, score``: the best of each part. Rows are queries and vectors of a ``task``, queries first."""
+
+    def compare(parts):
+        task, ranking = None, None
+        for part in parts:
+            tasks, ids, held = (part[c].to_numpy(zero_copy_only=False) for c in ("task", "id", "held"))
+            key = 2 * tasks.astype(np.int64) + held
+            cuts = [0, *(np.flatnonzero(np.diff(key)) + 1), len(key)]
+            for low, high in zip(cuts, cuts[1:], strict=False):
+                if low == high:
+                    continue
+                if tasks[low] != task:
+                    if ranking:
+                        yield ranking.result()
+                    task, ranking = tasks[low], Ranking(count)
+                act = ranking.compare if held[low] else ranking.ask
+                act(ids[low:high], matrix(part["embedding"].slice(low, high - low)))
+        if ranking:
+            yield ranking.result()
+
+    return rows.mapInArrow(compare, "query_id long, point long, score double")
+
+
 def _search(vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame:
-    """``query_id, vec_id, score`` of candidates for the nearest, for vectors of one length."""
+    """``query_id, vec_id, score`` of candidates for the nearest, for vectors of one length.
+
+    Queries near each other share a block, and every vector in a list that one of them reads comes to it.
+    The vectors of a block are dealt to ``PARTS`` tasks and stream through them, so no task holds a list.
+    """
     points = stored(distinct_vectors(vectors, count + 1), "distinct-vectors")
     longest, total = points.agg(F.max(F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, c: s + c.cast("double") * c.cast("double")))), F.count("*")).first()
     sample = points.orderBy(F.xxhash64("point"), "point").limit(SAMPLE_ROWS).select("embedding").toArrow()["embedding"].combine_chunks()
@@ -219,7 +274,7 @@ def _search(vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame:
         row, place = np.nonzero(found >= 0)
         return row, found[row, place]
 
-    members = stored(_with_lists(points, centroids, homes), "posting-lists")
+    members = stored(_with_lists(points.select("point", "embedding"), centroids, homes), "posting-lists")
     held = np.zeros(len(centroids.points), np.int64)
     for row in members.groupBy("list").count().collect():
         held[row["list"]] = row["count"]
@@ -234,28 +289,25 @@ def _search(vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame:
         chosen[short[:, None], order] |= ~enough
         return np.nonzero(chosen)
 
-    asked = stored(_with_lists(queries, centroids, probes), "list-queries")
-    # A long list, or one with many queries, is cut into blocks; every two blocks meet in one task.
-    blocks = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
-    sizes = stored(blocks(members, "rows").join(blocks(asked, "askers"), "list"), "list-blocks")
-    every = lambda name, alias: F.explode(F.sequence(F.lit(0), F.col(name) - 1)).alias(alias)
-    task = F.struct("list", "block", "askers_block").alias("task")
-    held = members.join(sizes, "list").select("*", F.pmod(F.xxhash64("point"), "rows").cast("int").alias("block"), every("askers", "askers_block"))
-    asking = asked.join(sizes, "list").select("*", F.pmod(F.xxhash64("vec_id"), "askers").cast("int").alias("askers_block"), every("rows", "block"))
-
-    def compare(held, asking):
-        if not held.num_rows or not asking.num_rows:
-            return pa.table({"query_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64()), "ids": pa.array([], pa.list_(pa.int64()))})
-        held = held.sort_by("point")
-        own, theirs = matrix(held["embedding"].combine_chunks()), matrix(asking["embedding"].combine_chunks())
-        pairs = [best_rows(theirs[low : low + BATCH], own, count + 1) for low in range(0, len(theirs), BATCH)]
-        row = np.concatenate([r + k * BATCH for k, (r, _) in enumerate(pairs)])
-        place = np.concatenate([p for _, p in pairs])
-        return pa.table({"query_id": asking["vec_id"].take(pa.array(row)), "score": measure(theirs[row], own[place]), "ids": held["ids"].take(pa.array(place))})
-
-    left, right = held.select(task, "point", "ids", "embedding"), asking.select(task, "vec_id", "embedding")
-    found = left.groupBy("task").cogroup(right.groupBy("task")).applyInArrow(compare, "query_id long, score double, ids array<long>")
-    return found.select("query_id", F.explode("ids").alias("vec_id"), "score")
+    def nearest_list(own):
+        return np.arange(len(own)), distances(centroids.lift_queries(own), centroids.points).argmin(axis=1)
+
+    # Centroids are numbered so that near ones follow each other, which makes near queries neighbours here.
+    asked = stored(_with_lists(queries, centroids, nearest_list), "queries")
+    around = Window.orderBy("list").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = asked.groupBy("list").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(around), F.lit(0)))
+    block = F.floor((F.col("before") + F.pmod(F.xxhash64("vec_id"), "n")) / QUERY_ROWS).cast("int").alias("block")
+    asked = asked.join(sizes, "list").select(block, "vec_id", "embedding")
+    reads = _with_lists(asked, centroids, probes).select("block", "list").distinct()
+    task = lambda part: (F.col("block") * PARTS + part).cast("int")
+    asking = asked.select(F.explode(F.sequence(task(0), task(PARTS - 1))).alias("task"), F.lit(False).alias("held"), F.col("vec_id").alias("id"), "embedding")
+    offered = members.join(reads, "list").select(
+        task(F.pmod(F.xxhash64("point"), F.lit(PARTS))).alias("task"), F.lit(True).alias("held"), F.col("point").alias("id"), "embedding"
+    )
+    found = _compare(asking.union(offered).repartition("task").sortWithinPartitions("task", "held", "id"), count + 1)
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "point"))
+    kept = found.withColumn("place", place).where(F.col("place") <= count + 1)
+    return kept.join(points.select("point", "ids"), "point").select("query_id", F.explode("ids").alias("vec_id"), "score")
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
@@ -263,14 +315,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) ->
 
     ``queries`` are rows of ``vectors``; a row is no neighbour of a query with its own id. Equal products rank by ``vec_id``.
     Vectors that are null, zero or hold null or non-finite values and rows without an id take no part.
-    Only vectors of one length are compared. Repeated rows count once. Every vector is in some list.
+    Only vectors of one length are compared. Rows with one id count once for a query, with the best of
+    their vectors. Every vector is in some list.
     """
     vectors, queries = usable(vectors), usable(queries).distinct()
     found = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")
     for size in sorted(r.size for r in queries.select(F.size("embedding").alias("size")).distinct().collect()):
         same = F.size("embedding") == size
         found = found.union(_search(vectors.where(same), queries.where(same), count).select(*found.columns))
-    # A vector found in several lists counts once.
     once = found.where("query_id != vec_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return once.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

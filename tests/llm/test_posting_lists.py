@@ -46,7 +46,7 @@ def test_ties_repeats_lengths_and_odd_vectors(spark, tmp_path):
 
 def test_most_neighbours_are_found_among_groups_of_any_length(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(posting_lists, "LIST_ROWS", 40)
-    monkeypatch.setattr(posting_lists, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(posting_lists, "QUERY_ROWS", 20)
     pick = np.random.default_rng(4)
     centres = pick.standard_normal((12, 16))
     tight = centres[0] + 0.01 * pick.standard_normal((700, 16))
