@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poststream.operators import counts, counts_table, delivery
-from poststream.sources import read_minute_counts, read_post_messages
+from poststream.operators import counts, counts_table, delivery, lateness, reconciliation
+from poststream.plans.message_log import LATENESS_LABELS_SQL
+from poststream.sources import read_minute_counts, read_post_messages, read_table
 
 
 def counts_table_final(spark: SparkSession, root: str) -> DataFrame:
@@ -25,6 +26,12 @@ def counts_backfill_merge(spark: SparkSession, root: str) -> DataFrame:
     return counts_table.merge_counts(read_minute_counts(spark, root), recomputed)
 
 
+def counts_table_pane_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every pane appended to the counts table, against what the log held for its minute at that time."""
+    labelled = lateness.lateness_labels(read_post_messages(spark, root))
+    return reconciliation.pane_history(read_table(spark, root, "count_appends"), labelled)
+
+
 # DuckDB statements of what the counts-table queries return, over the tables as views.
 COUNTS_TABLE_FINAL_SQL = """
 SELECT timestamp, max(CAST(num_tweets AS BIGINT)) AS num_tweets, count(*) AS panes
@@ -77,3 +84,21 @@ SELECT timestamp, num_tweets, 'recomputed' AS source FROM recomputed
 UNION ALL
 SELECT timestamp, num_tweets, 'kept' FROM kept WHERE timestamp NOT IN (SELECT timestamp FROM recomputed)
 """
+
+COUNTS_TABLE_PANE_HISTORY_SQL = f"""
+WITH labels AS ({LATENESS_LABELS_SQL}),
+panes AS (
+    SELECT append_id, any_value(appended_at) AS appended_at, any_value(timestamp) AS timestamp,
+           any_value(CAST(num_tweets AS BIGINT)) AS num_tweets
+    FROM count_appends GROUP BY append_id
+),
+counted AS (
+    SELECT p.*, (SELECT count(*) FROM labels l
+                 WHERE l.label <> 'dropped' AND l.received_at <= p.appended_at
+                   AND strftime(l.window_start AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') = p.timestamp) AS log_count
+    FROM panes p
+)
+SELECT timestamp, CAST(row_number() OVER w - 1 AS INTEGER) AS pane_index, appended_at, num_tweets,
+       num_tweets - lag(num_tweets) OVER w AS correction, log_count, num_tweets - log_count AS difference
+FROM counted WINDOW w AS (PARTITION BY timestamp ORDER BY append_id)
+"""

@@ -113,6 +113,24 @@ MINUTE_COUNTS = T.StructType([
     T.StructField("num_tweets", T.StringType()),
 ])
 
+COUNT_APPENDS = T.StructType([
+    T.StructField("append_id", T.LongType()),
+    T.StructField("appended_at", T.TimestampType()),
+    T.StructField("timestamp", T.StringType()),
+    T.StructField("num_tweets", T.StringType()),
+])
+
+# Narrow read of feed responses for following posts by their id.
+FEED_RESPONSES_POSTS = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("data", T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("author_id", T.StringType()),
+    ])),
+])
+
 TABLES = {
     "post_messages": POST_MESSAGES,
     "feed_responses": FEED_RESPONSES,
@@ -120,6 +138,7 @@ TABLES = {
     "stream_rules": STREAM_RULES,
     "raw_schema_fields": RAW_SCHEMA_FIELDS,
     "minute_counts": MINUTE_COUNTS,
+    "count_appends": COUNT_APPENDS,
 }
 
 # The enriched post as published: a post, its embedded user and the rule it was tagged with.

@@ -34,11 +34,13 @@ def enriched_posts(responses: DataFrame, rule: str) -> DataFrame:
     """Posts matching ``rule``: unwrapped, first included user embedded, fields projected and
     the rule tagged."""
     d = F.col("data")
-    kept = filter_by_rule(responses.filter(d["id"].isNotNull() & d["author_id"].isNotNull()), rule)
-    posts = unwrap_response(kept)
-    posts = select_user_fields(embed_first_user(posts))
-    posts = select_post_fields(posts)
-    return tag_rule(posts, rule)
+    return complete_posts(filter_by_rule(responses.filter(d["id"].isNotNull() & d["author_id"].isNotNull()), rule), rule)
+
+
+def complete_posts(responses: DataFrame, rule: str) -> DataFrame:
+    """The posts of all given responses in the form in which they are published."""
+    posts = select_user_fields(embed_first_user(unwrap_response(responses)))
+    return tag_rule(select_post_fields(posts), rule)
 
 
 ENRICHED_COLUMNS = list(DEFAULT_POST_FIELDS) + ["referenced_tweets", "user", "stream_rule"]

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from poststream.plans import counts_table, feed, message_log
+from poststream.plans import counts_table, feed, message_log, recovery
 
 PAIRS = [
     (counts_table.counts_table_final, counts_table.COUNTS_TABLE_FINAL_SQL),
@@ -42,9 +42,12 @@ PAIRS = [
     (message_log.minute_count_anomalies, message_log.MINUTE_COUNT_ANOMALIES_SQL),
     (counts_table.counts_backfill_merge, counts_table.COUNTS_BACKFILL_MERGE_SQL),
     (feed.posts_with_author_profile_asof, feed.POSTS_WITH_AUTHOR_PROFILE_ASOF_SQL),
+    (counts_table.counts_table_pane_history, counts_table.COUNTS_TABLE_PANE_HISTORY_SQL),
+    (recovery.feed_log_reconciliation, recovery.FEED_LOG_RECONCILIATION_SQL),
+    (recovery.dead_letter_recovery, recovery.DEAD_LETTER_RECOVERY_SQL),
 ]
 
-TABLES = ["post_messages", "feed_responses", "author_profiles", "stream_rules", "raw_schema_fields", "minute_counts"]
+TABLES = ["post_messages", "feed_responses", "author_profiles", "stream_rules", "raw_schema_fields", "minute_counts", "count_appends"]
 
 
 def normalise(value):
