@@ -140,6 +140,8 @@ def way_back(points: np.ndarray, to: np.ndarray) -> np.ndarray:
     the nearest of its points, which links to the next, and so on: lists stay short.
     """
     own = np.flatnonzero(to >= 0)
+    if not len(own):
+        return np.full((len(points), 2), -1, np.int32)
     cosines = np.einsum("nd,nd->n", points[own], points[to[own]])
     own = own[np.lexsort((-cosines, to[own]))]
     first = np.append(True, to[own][1:] != to[own][:-1])

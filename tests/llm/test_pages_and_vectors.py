@@ -114,3 +114,20 @@ def test_toxic_documents_get_no_copies(spark, data_root):
     clean, toxic = unseen.selectExpr("avg(if(toxic = 0 and quality = 1, int(copies > 0), null))", "avg(if(toxic = 1, int(copies = 0), null))").first()
     assert clean > 0.95
     assert toxic > 0.5
+
+
+def test_links_among_few_points():
+    for size in range(1, 6):
+        for seed in range(20):
+            points = np.random.default_rng(seed).standard_normal((size, 8))
+            points /= np.linalg.norm(points, axis=1, keepdims=True)
+            found = vector_graph.search(points, vector_graph.prune(points), 0.2)
+            expected = (points @ points.T >= 0.2) & ~np.eye(size, dtype=bool)
+            assert (found == expected).all()
+
+
+@pytest.mark.parametrize("size", [1, 2, 3])
+def test_groups_of_few_vectors(spark, size):
+    rows = [(i, [1.0, 0.01 * i, -1.0]) for i in range(size)] + [(9, None)]
+    found = vector_graph.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted(map(tuple, found)) == [(i, size - 1, 0) for i in range(size)] + [(9, 0, 9)]
