@@ -4,28 +4,38 @@ The notices are joined to the text blocks of all documents by set similarity. Bl
 the words around every line break, as notices are often wrapped. Words are ordered by how many
 documents hold them, rarest first. A block that holds at least ``threshold`` of a notice's
 words must hold one of the notice's few rarest, so only those join (prefix filter); a block with too
-few words drops out (length filter), and so does one whose first shared word comes too late in the
-order for enough words to be left (positional filter). What remains is counted exactly.
+few of the words drops out (length filter), and so does one in which too few words follow the shared
+one in the order (positional filter). What remains is counted exactly, and must name the license:
+notices of different licenses share most of their words.
 Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poststream.llm import tables
 
-# Words of notices by label. Every notice is one sentence, on one line or wrapped over several.
+# Notices by label, with the words that name the license and must stand together in a block.
+# Every notice is one sentence, on one line or wrapped over several.
 NOTICES = [
-    ("apache", "licensed under the apache license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
-    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("apache", "licensed under the apache license version 2 0", "apache license"),
+    ("apache", "released under the apache license", "apache license"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use"),
+    ("bsd", "released under the bsd license", "bsd license"),
+    ("cc-by", "licensed under cc by 4 0", "cc by 4"),
+    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "attribution 4"),
+    ("cc-by-nc", "licensed under cc by nc 4 0", "by nc 4"),
+    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license", "attribution noncommercial 4"),
+    ("cc-by-sa", "licensed under cc by sa 4 0", "by sa 4"),
+    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license", "attribution sharealike 4"),
+    ("gpl", "this work is licensed under the gnu general public license version 3", "general public license"),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license", "general public license"),
+    ("mit", "released under the mit license", "mit license"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted"),
 ]
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 THRESHOLD = 0.8
@@ -70,7 +80,7 @@ def phrase_places(documents: DataFrame, phrases: dict[str, str] = PHRASES) -> Da
         .select(
             "doc_id",
             "n_words",
-            F.coalesce(F.size("parts") - 1, F.lit(0)).cast("long").alias("n_base"),
+            F.coalesce(F.array_size("parts") - 1, F.lit(0)).cast("long").alias("n_base"),
             (length(F.get("parts", F.lit(0))) - 1).cast("long").alias("first_word"),
             (F.col("n_words") - length(F.element_at("parts", -1))).cast("long").alias("last_word"),
             F.coalesce(F.array_sort(F.array_distinct(found)), F.array().cast("array<string>")).alias("base_labels"),
@@ -78,32 +88,23 @@ def phrase_places(documents: DataFrame, phrases: dict[str, str] = PHRASES) -> Da
     )
 
 
-def notice_index(documents: DataFrame, notices: list[tuple[str, str]], threshold: float) -> DataFrame:
-    """One row per notice and prefix word: notices with their words rarest first.
+def rarest_first(documents: DataFrame, notices: list[tuple[str, str, str]]) -> list[str]:
+    """The words of the notices by how many documents hold them, counted over all documents."""
+    known = sorted({word for _, notice, _ in notices for word in notice.split()})
+    held = F.array_intersect(lower_words(F.col("text")), F.array(*map(F.lit, known)))
+    # One row per word of the notices, whatever the corpus.
+    counts = dict(documents.select(F.explode(held).alias("word")).groupBy("word").count().collect())
+    return sorted(known, key=lambda word: (counts.get(word, 0), word))
 
-    Word frequencies are counted over all documents. The table is as large as the notices are.
-    """
-    spark = documents.sparkSession
-    known = sorted({word for _, notice in notices for word in notice.split()})
-    listed = F.array(*map(F.lit, known))
-    counted = (
-        documents.select(F.explode(F.array_intersect(lower_words(F.col("text")), listed)).alias("word"))
-        .groupBy("word")
-        .count()
-    )
-    rows = [(i, label, notice.split()) for i, (label, notice) in enumerate(notices)]
-    words = spark.createDataFrame(rows, "notice int, label string, words array<string>").select(
-        "notice", "label", F.explode(F.array_distinct("words")).alias("word")
-    )
-    ordered = (
-        words.join(counted, "word", "left")
-        .groupBy("notice", "label")
-        .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "word"))).alias("w"))
-        .select("notice", "label", F.col("w.word").alias("notice_words"))
-        .withColumn("needed", F.ceil(F.size("notice_words") * F.lit(threshold) - 1e-9).cast("int"))
-    )
-    prefix = F.slice("notice_words", F.lit(1), F.size("notice_words") - F.col("needed") + 1)
-    return ordered.select("*", F.posexplode(prefix).alias("place", "word"))
+
+def notice_index(notices: list[tuple[str, str, str]], order: list[str], threshold: float) -> list[tuple]:
+    """``notice, label, name, notice_words, needed, place, word`` per notice and word of its prefix."""
+    rows = []
+    for number, (label, notice, name) in enumerate(notices):
+        words = [word for word in order if word in notice.split()]
+        needed = ceil(len(words) * threshold - 1e-9)
+        rows += [(number, label, name, words, needed, place, words[place]) for place in range(len(words) - needed + 1)]
+    return rows
 
 
 def lower_words(text: Column) -> Column:
@@ -129,29 +130,40 @@ def text_blocks(documents: DataFrame, width: int) -> DataFrame:
     )
 
 
-def similar_blocks(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshold: float = THRESHOLD) -> DataFrame:
-    """Every pair of a document's text block and a notice of whose words it holds at least ``threshold``.
+def similar_blocks(documents: DataFrame, notices: list[tuple[str, str, str]] = NOTICES, threshold: float = THRESHOLD) -> DataFrame:
+    """Every pair of a document's text block and a notice that it names and of whose words it holds
+    at least ``threshold``.
 
     Returns ``doc_id, line, label, notice, containment``, with the line the block begins in. Null
-    texts have no blocks.
+    texts have no blocks; rows of one ``doc_id`` count as one document.
     """
-    found = notice_index(documents, notices, threshold)
-    # A few rows per notice, whatever the corpus: kept as literals so it is not counted again.
-    rows = found.collect()
-    index = documents.sparkSession.createDataFrame(rows, found.schema)
-    rare = any_of(sorted({row.word for row in rows}))
+    order = rarest_first(documents, notices)
+    rows = notice_index(notices, order, threshold)
+    index = documents.sparkSession.createDataFrame(
+        rows, "notice int, label string, name string, notice_words array<string>, needed int, place int, word string"
+    )
+    prefixes = sorted({row[-1] for row in rows})
+    rare = any_of(prefixes)
+    # array_intersect keeps the order of its first argument: rarest first, as in the notices.
+    known = F.array_intersect(F.array(*map(F.lit, order)), lower_words(F.col("block")))
+    names = sorted({name for *_, name in notices})
+    named = F.filter(F.array(*(F.when(F.col("block").rlike(any_of([name])), F.lit(name)) for name in names)), lambda name: name.isNotNull())
     blocks = (
-        text_blocks(documents.where(F.col("text").rlike(rare)), max(len(notice.split()) for _, notice in notices))
+        text_blocks(documents.where(F.col("text").rlike(rare)), max(len(notice.split()) for _, notice, _ in notices))
         .where(F.col("block").rlike(rare))
-        .select("doc_id", "line", lower_words(F.col("block")).alias("block_words"))
+        .where(F.col("block").rlike(any_of(names)))
+        .select("doc_id", "line", named.alias("named"), known.alias("known"))
+        .where(F.size("known") >= min(row[4] for row in rows))
     )
+    follow = lambda words, place: F.size(words) - place
     return (
-        blocks.select("*", F.explode("block_words").alias("word"))
+        blocks.select("*", F.posexplode("known").alias("at", "word"))
+        .where(F.col("word").isin(prefixes))
         .join(F.broadcast(index), "word")
-        .where(F.size("block_words") >= F.col("needed"))
-        .where(F.size("notice_words") - F.col("place") >= F.col("needed"))
-        .withColumn("shared", F.size(F.array_intersect("notice_words", "block_words")))
-        .where(F.col("shared") >= F.col("needed"))
+        .where(F.size("known") >= F.col("needed"))
+        .where(F.least(follow("notice_words", F.col("place")), follow("known", F.col("at"))) >= F.col("needed"))
+        .withColumn("shared", F.size(F.array_intersect("notice_words", "known")))
+        .where((F.col("shared") >= F.col("needed")) & F.array_contains("named", F.col("name")))
         .groupBy("doc_id", "line", "notice", "label")
         .agg(F.max(F.col("shared") / F.size("notice_words")).alias("containment"))
     )

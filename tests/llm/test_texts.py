@@ -210,3 +210,52 @@ def test_notices_wrapped_over_lines_are_found(spark):
     rows = license_scan.similar_blocks(frame).select("doc_id", "label", "line", "containment").distinct().collect()
     assert {(r.doc_id, r.label) for r in rows} == {(0, "bsd"), (1, "gpl"), (2, "mit")}
     assert all(max(r.containment for r in rows if r.doc_id == i) == 1 for i in range(3))
+
+
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("Released under the Apache License.", {"apache"}),
+        ("Released under the BSD license", {"bsd"}),
+        ("Licensed under CC BY 4.0", {"cc-by"}),
+        ("Licensed under CC BY-SA 4.0", {"cc-by-sa"}),
+        ("Licensed under CC BY-NC 4.0", {"cc-by-nc"}),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", {"cc-by-sa"}),
+        ("Released under the MIT\n# License", {"mit"}),
+        ("released under the license", set()),
+    ],
+)
+def test_notices_of_one_license_are_not_anothers(spark, text, labels):
+    frame = spark.createDataFrame([(1, text), (1, text), (None, None)], "doc_id long, text string")
+    assert {r.label for r in license_scan.similar_blocks(frame).collect()} == labels
+
+
+def test_similar_blocks_against_every_line_and_notice(spark):
+    rng = random.Random(11)
+    words = sorted({word for _, notice, _ in license_scan.NOTICES for word in notice.split()}) + ["other", "é"]
+    lines = []
+    for _ in range(400):
+        own = rng.choice(license_scan.NOTICES)[1].split()
+        for _ in range(rng.randint(0, 4)):
+            own[rng.randrange(len(own))] = rng.choice(words)
+        lines.append(" ".join(own))
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(3)
+    expected = set()
+    for i, line in enumerate(lines):
+        for number, (_, notice, name) in enumerate(license_scan.NOTICES):
+            wanted = set(notice.split())
+            if f" {name} " in f" {line} " and len(wanted & set(line.split())) >= license_scan.THRESHOLD * len(wanted):
+                expected.add((i, number))
+    assert len(expected) > 100
+    assert {(r.doc_id, r.notice) for r in license_scan.similar_blocks(frame).collect()} == expected
+
+
+def test_phrase_counts_without_ansi_mode(spark):
+    frame = spark.createDataFrame([(1, "no phrase"), (2, "cc by")], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            assert {r.doc_id: r.n_base for r in license_scan.phrase_places(frame).collect()} == {1: 0, 2: 1}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
