@@ -3,7 +3,7 @@
 Pages of one host mostly come from one template. Their element trees are aligned two by two into a
 wrapper, a union-free regular expression over elements: neighbours of the same kind become a
 repeated group, elements that only some pages have become optional, and text that differs becomes
-a slot. The element that holds the slots is the article; text that never changes is the template's.
+a slot. The element that is marked as an article, or else the one that holds the slots, is the article.
 """
 
 from __future__ import annotations
@@ -25,24 +25,35 @@ TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?/][^>]*>",
     re.S | re.I,
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 # Elements that do not end a block of text.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 LEAVES = set("p h1 h2 h3 h4 h5 h6 li dt dd td th pre tr option".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Open elements without an end tag that end where an element begins; others end a paragraph only.
+ENDED_BY = (
+    {"li": {"p", "li"}, "option": {"option"}, "tr": {"p", "td", "th", "tr"}}
+    | dict.fromkeys(("dt", "dd"), {"p", "dt", "dd"})
+    | dict.fromkeys(("td", "th"), {"p", "td", "th"})
+    | dict.fromkeys(HEADINGS, {"p"} | HEADINGS)
+)
 ARTICLES = ("article", "main")
 NOT_ARTICLE = set("nav footer aside form button dialog menu head".split())
-# Words in a class, id or role that name a part around the article.
+# Names of classes, ids and roles of parts around the article, alone or with words for their place.
 AROUND = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary cookie cookies "
     "disqus footer header menu nav navbar navigation newsletter notice notices popup promo promoted related respond share "
     "sharing sidebar skip social sponsor sponsored subscribe toolbar widget".split()
 )
-# Pages a text must be the same on before it counts as the template's.
-TEMPLATE_PAGES = 10
+PLACES = set(
+    "area bar bottom box container global group inner item items left links list main outer panel primary right secondary section "
+    "site top widget wrap wrapper".split()
+)
 # Levels a tree has of its own; what stands deeper is kept in the last of them.
 LEVELS = 100
 VARIES = "*"
+AROUND_MARK = ".-"
 
 
 class Node:
@@ -97,11 +108,9 @@ def parse(page: str) -> Node:
             if depth:
                 del open_nodes[depth:]
             continue
-        if open_nodes[-1].label.split(".")[0] in LEAVES and (name in LEAVES or name in ARTICLES):
-            if name not in ("td", "th") or open_nodes[-1].label.split(".")[0] != "tr":
-                open_nodes.pop()
-        names = sorted({word for found in NAMED.findall(token[4]) for word in re.findall("[a-z]+", "".join(found).lower())})
-        node = Node(".".join([name, *names]))
+        while name not in EMPTY and open_nodes[-1].label.split(".")[0] in ENDED_BY.get(name, {"p"}):
+            open_nodes.pop()
+        node = Node(label_of(name, token[4]))
         apart = is_around(node.label) and not any(is_around(outer.label) for outer in open_nodes[LEVELS:])
         if name in EMPTY or len(open_nodes) < LEVELS or apart:
             open_nodes[-1].children.append(node)
@@ -114,9 +123,30 @@ def parse(page: str) -> Node:
     return root
 
 
+def label_of(name: str, attributes: str) -> str:
+    """Name and class words of an element, marked if it is a part around an article.
+
+    Ids are often made for one page, so they only count for the mark.
+    """
+    named = [(kind.lower(), "".join(value).lower()) for kind, *value in NAMED.findall(attributes)]
+    around = name in NOT_ARTICLE
+    if name not in ("html", "body", *ARTICLES):
+        around = around or any(names_part_around(word) for _, value in named for word in value.split())
+    words = sorted({word for kind, value in named if kind != "id" for word in re.findall("[a-z]+", value)})
+    return ".".join([name, *words]) + AROUND_MARK * around
+
+
+def names_part_around(name: str) -> bool:
+    """Whether a class, id or role such as ``site-footer`` is that of a part around an article.
+
+    Every word counts: ``no-sidebar``, ``has-comments`` and ``entry-header`` name something else.
+    """
+    words = set(re.findall("[a-z]+", name))
+    return not words.isdisjoint(AROUND) and words <= AROUND | PLACES
+
+
 def is_around(label: str) -> bool:
-    name, *words = label.split(".")
-    return name in NOT_ARTICLE or not AROUND.isdisjoint(words)
+    return label.endswith(AROUND_MARK)
 
 
 def merge(a: Node, b: Node, same_page: bool = False) -> Node:
@@ -213,32 +243,36 @@ def sum_size(node: Node) -> int:
 
 
 def template_texts(wrapper: Node, path: list[str]) -> list[str]:
-    """Digests of texts in the article that are the same on all of many pages, headings aside."""
+    """Digests of the texts that all pages of a host share, where no element is marked as an article."""
+    if not path or path[-1].split(".")[0] in ARTICLES or not slot_size(wrapper):
+        return []
     found = []
 
     def look(node: Node, path: list[str]) -> None:
         for child in node.children:
-            if path and child.label == path[0]:
-                look(child, path[1:])
-            elif not path and not re.match(r"h[1-6]\b", child.label):
-                if child.text and child.text != VARIES and child.pages >= TEMPLATE_PAGES:
+            if not path or child.label == path[0]:
+                if child.text and child.text != VARIES and child.pages == wrapper.pages > 1:
                     found.append(child.text)
-                look(child, [])
+                look(child, path[1:])
 
     look(wrapper, path)
-    return found if slot_size(wrapper) else []
+    return found
 
 
 def blocks(node: Node, path: list[str], template: set[str]) -> list[str]:
-    """Texts of the article's blocks in page order."""
+    """Texts of the article's blocks in page order.
+
+    Of several elements at the end of ``path``, those with nothing but texts of the template are left out.
+    """
     out = []
     for child in node.children:
         if path:
             if child.label == path[0]:
-                out += blocks(child, path[1:], template)
+                found = blocks(child, path[1:], template)
+                if len(path) > 1 or not template or any(hash_text(text) not in template for text in found):
+                    out += found
         elif child.text:
-            if not template or hash_text(child.text) not in template:
-                out.append(child.text)
+            out.append(child.text)
         elif not is_around(child.label):
             out += blocks(child, [], template)
     return out

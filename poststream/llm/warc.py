@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import struct
 import uuid
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import zstandard
@@ -49,6 +50,7 @@ def record(page_id: int | None, url: str | None, html: bytes, refers_to: int | N
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
+        f"WARC-Date: {datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}",
         f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
         f"WARC-Payload-Digest: sha256:{hashlib.sha256(html).hexdigest()}",
         f"Payload-Length: {len(html)}",

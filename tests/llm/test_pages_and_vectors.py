@@ -1,6 +1,7 @@
 """Web pages, archives, vectors and mixing on small made-up rows with odd ones among them."""
 
 import hashlib
+import re
 
 import numpy as np
 import pytest
@@ -20,6 +21,10 @@ PAGE = "page_id long, url string, html string, path string, text string, bundle
         ("plain &lt;b&gt; a < b", "plain <b> a < b"),
         ("<!-- never closed", ""),
         ("<table><tr><td>a<td>b</table><script>var t='</p>'", "a b"),
+        ('<body class="no-sidebar"><div class="post has-comments"><h1>T</h1><p>a</p></div></body>', "T a"),
+        ('<article><header class="entry-header"><h1>T</h1></header><p class="market-share">a</p></article>', "T a"),
+        ('<article><p>a</p><ul><li class="comment"><p>no</p></li></ul><table><tr><td class="sidebar"><p>no<td>b</table>c</article>', "a b c"),
+        ('<article data-id="sidebar"><ul><li><p>a<li>b</ul><div id="site-footer">no</div></article>', "a b"),
         ("", ""),
         (None, ""),
     ],
@@ -43,6 +48,23 @@ def test_text_that_never_changes_on_a_host_is_the_templates(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Title {i} First story {i} and more of it Second part {i}" for i in range(30)}
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_text_that_copies_of_a_page_share_is_kept(spark, tag):
+    page = f"<body><nav>menu</nav><{tag} id='p-{{0}}'><h2>Title {{0}}</h2><p>Story {{0}}</p><blockquote>A quote</blockquote><ul><li>one<li>two</ul><p>The end</{tag}></body>"
+    rows = [(i, f"http://a.example/{i}", page.format("x" if i < 12 else "y"), "", "", "") for i in range(13)]
+    found = main_text.extract_text(spark.createDataFrame(rows, PAGE).repartition(4)).collect()
+    text = "Title {0} Story {0} A quote one two The end"
+    assert {r.page_id: r.text for r in found} == {i: text.format("x" if i < 12 else "y") for i in range(13)}
+
+
+def test_wrappers_do_not_grow_with_the_pages_ids():
+    page = "<body><div id='post-{0}'><h2>{0}</h2><p>Story of {0}</div></body>"
+    wrapper = main_text.wrapper_of(main_text.parse(page.format("a")))
+    for word in ("b", "c", "d"):
+        wrapper = main_text.merge(wrapper, main_text.wrapper_of(main_text.parse(page.format(word))))
+    assert len(wrapper.children[0].children) == 1
+
+
 def test_archives_hold_every_page_once(spark, tmp_path):
     long = "<p>é" * 100_000
     html = ["a" * 100, "a" * 100, "a" * 99, "a" * 99, None, "", long, long, "x\r\n\r\ny" * 30]
@@ -60,6 +82,7 @@ def test_archives_hold_every_page_once(spark, tmp_path):
     with open(bundle, "rb") as file:
         whole = zstandard.ZstdDecompressor().stream_reader(file, read_across_frames=True).read()
     assert whole.startswith(b"WARC/1.1\r\n")
+    assert len(re.findall(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", whole)) == len(re.findall(rb"WARC/1.1\r\n", whole))
     assert warc.read_archives(index.limit(0)).count() == 0
 
 
