@@ -9,6 +9,7 @@ from poststream.functions import payload as P
 from poststream.operators import authors, feed, rules
 from poststream.operators.parsing import parsed_messages
 from poststream.schemas import (
+    FEED_RESPONSES_POSTS,
     FEED_RESPONSES_AUTHORS,
     FEED_RESPONSES_ENVELOPE,
     FEED_RESPONSES_REFERENCES,
@@ -91,6 +92,12 @@ def posts_with_author_profile_asof(spark: SparkSession, root: str) -> DataFrame:
     return authors.posts_with_author_profile_asof(read_feed_responses(spark, root), read_author_profiles(spark, root))
 
 
+def late_author_expansion(spark: SparkSession, root: str) -> DataFrame:
+    """Landed posts with the first profile of their author that arrives within a day."""
+    responses = read_feed_responses(spark, root, FEED_RESPONSES_POSTS)
+    return authors.expand_late_authors(responses, read_author_profiles(spark, root))
+
+
 def enrich_messages_with_authors(spark: SparkSession, root: str) -> DataFrame:
     dimension = authors.author_profile_latest(read_author_profiles(spark, root))
     return authors.enrich_with_authors(parsed_messages(read_post_messages(spark, root)), dimension)
@@ -283,3 +290,18 @@ FROM carried WHERE side = 1
 UNION ALL
 SELECT post_id, author_id, NULL, NULL, NULL, NULL FROM posts WHERE t IS NULL
 """
+
+LATE_AUTHOR_EXPANSION_SQL = """
+WITH posts AS (
+    SELECT row_number() OVER () AS landing, data.id AS post_id, data.author_id, received_at
+    FROM feed_responses WHERE data.id IS NOT NULL AND data.author_id IS NOT NULL
+),
+matched AS (
+    SELECT p.*, a.username, a.public_metrics.followers_count AS followers_count, a.observed_at,
+           row_number() OVER (PARTITION BY landing ORDER BY a.observed_at, a.public_metrics.followers_count DESC NULLS LAST,
+                              a.username DESC NULLS LAST) AS place
+    FROM posts p LEFT JOIN author_profiles a
+      ON a.id = p.author_id AND a.observed_at >= p.received_at AND a.observed_at <= p.received_at + INTERVAL 24 HOUR
+)
+SELECT post_id, author_id, received_at, username, followers_count, observed_at FROM matched WHERE place = 1
+"""

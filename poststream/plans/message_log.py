@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poststream.operators import delivery, lateness, parsing, posts
+from poststream.operators import backlog, delivery, lateness, parsing, posts
 from poststream.sources import read_post_messages
 
 
@@ -75,6 +75,11 @@ def messages_per_rule_daily(spark: SparkSession, root: str) -> DataFrame:
     return delivery.messages_per_rule_daily(read_post_messages(spark, root))
 
 
+def unread_messages_by_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Messages waiting in the log at each minute, and the age of the oldest."""
+    return backlog.unread_messages_by_minute(read_post_messages(spark, root))
+
+
 def minute_count_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return delivery.minute_count_anomalies(read_post_messages(spark, root))
 
@@ -310,3 +315,16 @@ SELECT to_timestamp(m * 60) AS minute, n AS posts, mean AS trailing_mean,
 FROM scored
 WHERE k = 60 AND n > mean + 4 * sqrt(greatest(sq - mean * mean, 0)) AND n >= 10
 """
+
+UNREAD_MESSAGES_BY_MINUTE_SQL = """
+WITH firsts AS (
+    SELECT arg_min(epoch_us(publish_time), (received_at, publish_time)) AS published, epoch_us(min(received_at)) AS received
+    FROM post_messages GROUP BY message_id
+),
+minutes AS (
+    SELECT unnest(generate_series(min((published + 59999999) // 60000000), max(received // 60000000))) AS m FROM firsts
+)
+SELECT to_timestamp(m * 60) AS minute, count(published) AS unread, (m * 60000000 - min(published)) // 1000000 AS oldest_seconds
+FROM minutes LEFT JOIN firsts ON published <= m * 60000000 AND received > m * 60000000
+GROUP BY m
+"""

@@ -43,6 +43,8 @@ PAIRS = [
     (counts_table.counts_backfill_merge, counts_table.COUNTS_BACKFILL_MERGE_SQL),
     (feed.posts_with_author_profile_asof, feed.POSTS_WITH_AUTHOR_PROFILE_ASOF_SQL),
     (counts_table.counts_table_pane_history, counts_table.COUNTS_TABLE_PANE_HISTORY_SQL),
+    (feed.late_author_expansion, feed.LATE_AUTHOR_EXPANSION_SQL),
+    (message_log.unread_messages_by_minute, message_log.UNREAD_MESSAGES_BY_MINUTE_SQL),
     (recovery.feed_log_reconciliation, recovery.FEED_LOG_RECONCILIATION_SQL),
     (recovery.dead_letter_recovery, recovery.DEAD_LETTER_RECOVERY_SQL),
 ]
