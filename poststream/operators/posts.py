@@ -89,6 +89,14 @@ def post_table_rows(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """One row per post id of rows in the stored form, from any number of tables."""
+    latest = F.max_by(F.struct(*VERSION_FIELDS, "publish_time", "message_id"), F.struct("publish_time", "message_id"))
+    return rows.groupBy("post_id").agg(latest.alias("v"), F.min("first_published").alias("first_published")).select(
+        "post_id", "v.*", "first_published"
+    )
+
+
 def merge_post_table(table: DataFrame, copies: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert new ``deliveries`` into a stored post table and its ``(post_id, message_id)`` list.
 
@@ -97,12 +105,7 @@ def merge_post_table(table: DataFrame, copies: DataFrame, deliveries: DataFrame)
     applying the same deliveries again changes nothing. Returns the new table and id list;
     :func:`read_post_table` turns them into the query's shape.
     """
-    incoming = post_table_rows(deliveries)
-    both = table.unionByName(incoming)
-    latest = F.max_by(F.struct(*VERSION_FIELDS, "publish_time", "message_id"), F.struct("publish_time", "message_id"))
-    merged = both.groupBy("post_id").agg(latest.alias("v"), F.min("first_published").alias("first_published")).select(
-        "post_id", "v.*", "first_published"
-    )
+    merged = newest_versions(table.unionByName(post_table_rows(deliveries)))
     ids = copies.unionByName(deliveries.select("post_id", "message_id")).distinct()
     return merged, ids
 

@@ -5,11 +5,12 @@ import os
 
 from pyspark.sql import functions as F
 
-from poststream.operators.authors import author_profile_latest, merge_author_dimension
+from poststream.operators.authors import author_profile_latest, merge_author_dimension, newest_profiles
 from poststream.operators.posts import merge_post_table, post_deliveries, post_table_rows, posts, read_post_table
 from poststream.sources.tables import read_table
+from poststream.streaming import upserts
 from poststream.streaming.publisher import publish_batch
-from tests.helpers import messages, ts
+from tests.helpers import messages, rows_as_tuples, ts
 
 
 def test_post_table_merge(spark):
@@ -58,3 +59,43 @@ def test_publish_each_post_once(spark, data_root, scratch_dir):
     from poststream.operators.feed import feed_to_messages
 
     assert set(ids) == {r.post_id for r in feed_to_messages(responses, "solar power").collect()}
+
+
+def test_stored_post_table_equals_the_whole_log(spark, data_root, scratch_dir):
+    log = read_table(spark, os.path.join(data_root, "sf0.01"), "post_messages")
+    out = os.path.join(scratch_dir, "post-table")
+    part = lambda i: log.where(F.pmod(F.xxhash64("message_id", "received_at"), F.lit(3)) == i)
+    upserts.upsert_posts(part(1), 0, out)
+    upserts.upsert_posts(part(0), 1, out)
+    upserts.compact_posts(spark, out)
+    upserts.upsert_posts(part(2), 2, out)
+    upserts.upsert_posts(part(2), 2, out)  # a replayed batch
+    whole = rows_as_tuples(posts(log).select(*upserts.read_posts(spark, out).columns))
+    assert rows_as_tuples(upserts.read_posts(spark, out)) == whole
+    upserts.compact_posts(spark, out)
+    assert rows_as_tuples(upserts.read_posts(spark, out)) == whole
+
+
+def test_post_table_kept_by_a_stream(spark, data_root, scratch_dir):
+    root = os.path.join(data_root, "sf0.01")
+    out = os.path.join(scratch_dir, "streamed-posts")
+    for _ in range(2):  # the second start finds nothing new
+        upserts.start_post_table(spark, root, out, f"{out}/_checkpoint", available_now=True).awaitTermination(300)
+    assert upserts.read_posts(spark, out).count() == posts(read_table(spark, root, "post_messages")).count()
+
+
+def test_stored_authors_and_counts(spark, data_root, scratch_dir):
+    profiles = read_table(spark, os.path.join(data_root, "sf0.01"), "author_profiles")
+    table = os.path.join(scratch_dir, "authors")
+    late = F.col("observed_at") >= F.lit("2026-03-05").cast("timestamp")
+    upserts.upsert_authors(profiles.where(late), 0, table)
+    upserts.upsert_authors(profiles.where(~late), 1, table)
+    assert rows_as_tuples(upserts.read_merged(spark, table, newest_profiles)) == rows_as_tuples(author_profile_latest(profiles))
+
+    counts = os.path.join(scratch_dir, "counts")
+    for batch_id, rows in enumerate([[("12:00", "9"), ("12:01", "5")], [("12:00", "10")], [("12:00", "7"), ("12:02", "1")]]):
+        upserts.upsert(spark.createDataFrame(rows, "timestamp string, num_tweets string"), counts, batch_id)
+        if batch_id == 1:
+            upserts.compact(spark, counts, upserts.newest_counts)
+    found = upserts.read_merged(spark, counts, upserts.newest_counts)
+    assert rows_as_tuples(found) == [("12:00", "7"), ("12:01", "5"), ("12:02", "1")]
