@@ -91,9 +91,8 @@ def phrase_places(documents: DataFrame, phrases: dict[str, str] = PHRASES) -> Da
 def rarest_first(documents: DataFrame, notices: list[tuple[str, str, str]]) -> list[str]:
     """The words of the notices by how many documents hold them, counted over all documents."""
     known = sorted({word for _, notice, _ in notices for word in notice.split()})
-    held = F.array_intersect(lower_words(F.col("text")), F.array(*map(F.lit, known)))
     # One row per word of the notices, whatever the corpus.
-    counts = dict(documents.select(F.explode(held).alias("word")).groupBy("word").count().collect())
+    counts = dict(documents.select(F.explode(held_words(F.col("text"), known)).alias("word")).groupBy("word").count().collect())
     return sorted(known, key=lambda word: (counts.get(word, 0), word))
 
 
@@ -107,9 +106,9 @@ def notice_index(notices: list[tuple[str, str, str]], order: list[str], threshol
     return rows
 
 
-def lower_words(text: Column) -> Column:
-    """Distinct words of a text with ASCII letters in lower case."""
-    return F.array_distinct(F.split(lower_ascii(F.array_join(F.array_distinct(raw_words(text)), " ")), " "))
+def held_words(text: Column, words: list[str]) -> Column:
+    """Those of ``words`` that a text holds, in their order there; ASCII letters of any case are equal."""
+    return F.array_intersect(F.array(*map(F.lit, words)), F.split(lower_ascii(text), f"[{GAP}]+"))
 
 
 def text_blocks(documents: DataFrame, width: int) -> DataFrame:
@@ -144,15 +143,13 @@ def similar_blocks(documents: DataFrame, notices: list[tuple[str, str, str]] = N
     )
     prefixes = sorted({row[-1] for row in rows})
     rare = any_of(prefixes)
-    # array_intersect keeps the order of its first argument: rarest first, as in the notices.
-    known = F.array_intersect(F.array(*map(F.lit, order)), lower_words(F.col("block")))
     names = sorted({name for *_, name in notices})
     named = F.filter(F.array(*(F.when(F.col("block").rlike(any_of([name])), F.lit(name)) for name in names)), lambda name: name.isNotNull())
     blocks = (
         text_blocks(documents.where(F.col("text").rlike(rare)), max(len(notice.split()) for _, notice, _ in notices))
         .where(F.col("block").rlike(rare))
         .where(F.col("block").rlike(any_of(names)))
-        .select("doc_id", "line", named.alias("named"), known.alias("known"))
+        .select("doc_id", "line", named.alias("named"), held_words(F.col("block"), order).alias("known"))
         .where(F.size("known") >= min(row[4] for row in rows))
     )
     follow = lambda words, place: F.size(words) - place
