@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -110,7 +111,7 @@ def parse(page: str) -> Node:
             continue
         while name not in EMPTY and open_nodes[-1].label.split(".")[0] in ENDED_BY.get(name, {"p"}):
             open_nodes.pop()
-        node = Node(label_of(name, token[4]))
+        node = Node(name if name in EMPTY else label_of(name, token[4]))
         apart = is_around(node.label) and not any(is_around(outer.label) for outer in open_nodes[LEVELS:])
         if name in EMPTY or len(open_nodes) < LEVELS or apart:
             open_nodes[-1].children.append(node)
@@ -123,6 +124,7 @@ def parse(page: str) -> Node:
     return root
 
 
+@lru_cache(maxsize=1024)
 def label_of(name: str, attributes: str) -> str:
     """Name and class words of an element, marked if it is a part around an article.
 
