@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poststream.session import cut_lineage
+from poststream.session import cut_lineage, stored
 
 
 def id_order(post_id: Column) -> Column:
@@ -101,42 +101,31 @@ def conversation_components(post_table: DataFrame) -> DataFrame:
 def thread_roots(post_table: DataFrame) -> DataFrame:
     """Root and depth of every post, following first references back by pointer doubling.
 
-    Each round replaces a post's pointer by its pointer's pointer and adds their step counts,
-    so a chain of any length settles in about log2(length) rounds. A post whose chain revisits
-    a post never reaches a root and gets null root and depth: its steps double each round until
-    they exceed the number of posts, which no chain to a root can.
+    Each round replaces a post's pointer by its pointer's pointer and adds their step counts, so a chain of
+    any length settles in about log2(length) rounds. Only posts with a parent take part. A chain to a root has a
+    post at every smaller depth, so once a round settles none, the posts still moving are those whose chain
+    revisits a post; they get null root and depth.
     """
     posts = post_table.select("post_id", F.get("references", 0)["id"].alias("first_ref"))
-    known = post_table.select(F.col("post_id").alias("first_ref"))
-    parents = posts.join(known, "first_ref", "left_semi").select("post_id", F.col("first_ref").alias("parent_id"))
-    nodes = post_table.select("post_id").join(parents, "post_id", "left")
-    total = nodes.count()
-    ptr = nodes.select(
-        "post_id",
-        F.coalesce("parent_id", "post_id").alias("ptr"),
-        F.when(F.col("parent_id").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("steps"),
-        F.col("parent_id").isNull().alias("done"),
-    )
-    ptr = cut_lineage(ptr)
-    pending = 1
-    while pending:
-        hop = ptr.select(
-            F.col("post_id").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("steps").alias("steps2"),
-            F.col("done").alias("done2"),
-        )
-        nxt = ptr.join(hop, "ptr", "left").select(
+    known = post_table.select(F.col("post_id").alias("parent_id"))
+    nodes = stored(posts.join(known, F.col("first_ref") == F.col("parent_id"), "left").select("post_id", "parent_id"), "parents")
+    ptr = nodes.where("parent_id IS NOT NULL").select(
+        "post_id", F.col("parent_id").alias("ptr"), F.lit(1).cast("long").alias("steps")
+    )
+    before, moving = None, -1
+    while moving not in (0, before):
+        hop = ptr.select(F.col("post_id").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("steps").alias("steps2"))
+        ptr = stored(ptr.join(hop, "ptr", "left").select(
             "post_id",
-            F.when(F.col("done"), F.col("ptr")).otherwise(F.col("ptr2")).alias("ptr"),
-            F.when(F.col("done"), F.col("steps")).otherwise(F.col("steps") + F.col("steps2")).alias("steps"),
-            (F.col("done") | F.col("done2")).alias("done"),
-        )
-        ptr = cut_lineage(nxt)
-        pending = ptr.filter(~F.col("done") & (F.col("steps") <= total)).limit(1).count()
-    return nodes.join(ptr, "post_id").select(
-        "post_id",
-        "parent_id",
-        F.when(F.col("done"), F.col("ptr")).alias("root_id"),
-        F.when(F.col("done"), F.col("steps")).cast("int").alias("depth"),
+            F.coalesce("ptr2", "ptr").alias("ptr"),
+            (F.col("steps") + F.coalesce("steps2", F.lit(0))).alias("steps"),
+            F.col("ptr2").isNotNull().alias("moving"),
+        ), "pointers")
+        before, moving = moving, ptr.where("moving").count()
+    root = F.when(F.col("parent_id").isNull(), F.col("post_id")).when(~F.col("moving"), F.col("ptr"))
+    depth = F.when(F.col("parent_id").isNull(), F.lit(0)).when(~F.col("moving"), F.col("steps"))
+    return nodes.join(ptr, "post_id", "left").select(
+        "post_id", "parent_id", root.alias("root_id"), depth.cast("int").alias("depth")
     )
 
 

@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from poststream.operators import graphs, posts
+from poststream.session import stored
 from poststream.sources import read_post_messages
 
 
+def _posts(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    """The post table, read from the log once: every graph job goes over it several times."""
+    return stored(posts.posts(read_post_messages(spark, root), *fields), "posts")
+
+
 def conversation_components(spark: SparkSession, root: str) -> DataFrame:
-    return graphs.conversation_components(posts.posts(read_post_messages(spark, root), "references"))
+    return graphs.conversation_components(_posts(spark, root, "references"))
 
 
 def thread_roots(spark: SparkSession, root: str) -> DataFrame:
-    return graphs.thread_roots(posts.posts(read_post_messages(spark, root), "references"))
+    return graphs.thread_roots(_posts(spark, root, "references"))
 
 
 def thread_sizes(spark: SparkSession, root: str) -> DataFrame:
