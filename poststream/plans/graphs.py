@@ -23,7 +23,7 @@ def thread_roots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def thread_sizes(spark: SparkSession, root: str) -> DataFrame:
-    table = posts.posts(read_post_messages(spark, root), "author_id", "references")
+    table = _posts(spark, root, "author_id", "references")
     return graphs.thread_sizes(table, graphs.thread_roots(table))
 
 
