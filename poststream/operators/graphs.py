@@ -6,6 +6,7 @@ checkpoint every few rounds; no component, thread or neighbourhood is ever gathe
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -170,48 +171,58 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
     With a uniform teleport and dangling rank spread evenly, the PageRank vector is the fixed
     point of ``x = 1/n + d * P^T x`` scaled to sum 1, where ``P`` holds the out-edge shares.
-    Iterating that form needs no global sum per round, so each round is one join and one
-    aggregation referring to the previous ranks once. Rounds run ``block`` at a time per job;
-    ranks are checkpointed after each block and iteration stops when a round changes the
-    scaled ranks by less than ``tol`` in L1.
+    Each round adds the last change ``r`` to ``x`` and passes ``r`` on along the edges. A node also sends
+    its own ``x`` to itself, so a round is one join with the edges, which stay where they are, and one
+    aggregation. Ranks are stored after every ``block`` rounds; iteration stops when a round changes the
+    scaled ranks by less than ``tol`` in L1. Until then, changes that shrink at a steady rate are
+    summed up at once (Kamvar et al., "Extrapolation Methods for Accelerating PageRank", 2003).
     """
-    n = nodes.count()
+    spark = nodes.sparkSession
+    authors = stored(nodes.select("node", F.monotonically_increasing_id().alias("n")), "authors")
+    edges = stored(edges, "author-edges")
+    n = authors.count()
     if n == 0:
         return nodes.select(
             F.col("node").alias("author_id"), F.lit(0.0).alias("rank"), F.lit(0).cast("bigint").alias("in_weight")
         )
+    number = lambda name, to: authors.select(F.col("node").alias(name), F.col("n").alias(to))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    shares = cut_lineage(
-        edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("share"))
-    )
-    base_nodes = cut_lineage(nodes.select("node"))
-    teleport = 1.0 / n
-
-    def step(x: DataFrame) -> DataFrame:
-        flow = shares.join(x.select(F.col("node").alias("src"), "x"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("x") * F.col("share")).alias("inflow")
-        )
-        return base_nodes.join(flow, "node", "left").select(
-            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
+    shares = edges.join(out_w, "src").join(number("src", "a"), "src").join(number("dst", "b"), "dst").select(
+        F.col("a").alias("n"), F.col("b").alias("to"), (F.lit(damping) * F.col("weight") / F.col("out")).alias("share")
+    )
+    own = authors.select("n", F.col("n").alias("to"), F.lit(None).cast("double").alias("share"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = shares.unionByName(own).repartition(parts, "n").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def step(state: DataFrame) -> DataFrame:
+        kept = F.col("share").isNull()
+        return links.join(state, "n").groupBy(F.col("to").alias("n")).agg(
+            F.sum(F.when(kept, F.col("x") + F.col("r"))).alias("x"),
+            F.coalesce(F.sum(F.col("share") * F.col("r")), F.lit(0.0)).alias("r"),
+            F.sum(F.when(kept, F.col("r"))).alias("before"),
         )
 
-    x = cut_lineage(base_nodes.select("node", F.lit(teleport).alias("x")))
+    state = authors.select("n", F.lit(0.0).alias("x"), F.lit(1.0 / n).alias("r"))
     while True:
         for _ in range(block):
-            x = step(x)
-        x = cut_lineage(x)
-        nxt = step(x)
-        total, delta = (
-            nxt.withColumnRenamed("x", "x2")
-            .join(x, "node")
-            .agg(F.sum("x"), F.sum(F.abs(F.col("x2") - F.col("x"))))
-            .collect()[0]
-        )
-        if delta / total < tol:
+            state = step(state)
+        state = stored(state, "ranks")
+        total, change, before = state.agg(F.sum("x"), F.sum(F.abs("r")), F.sum(F.abs("before"))).collect()[0]
+        if change / total < tol:
             break
-    total = x.agg(F.sum("x")).scalar()
+        rate = change / before
+        if rate < 1:
+            ahead = state.select(
+                "n",
+                (F.col("x") + F.col("before") * rate / (1 - rate)).alias("x"),
+                ((F.col("r") - F.col("before") * rate) / (1 - rate)).alias("r"),
+            )
+            # Where changes shrink at several rates, or swing, summing them up would lead away.
+            if ahead.agg(F.sum(F.abs("r"))).collect()[0][0] < change:
+                state = ahead
+    links.unpersist()
     in_w = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("in_weight"))
-    return x.join(in_w, "node", "left").select(
+    return authors.join(state, "n").join(in_w, "node", "left").select(
         F.col("node").alias("author_id"),
         (F.col("x") / total).alias("rank"),
         F.coalesce("in_weight", F.lit(0)).cast("bigint").alias("in_weight"),

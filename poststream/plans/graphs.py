@@ -28,5 +28,5 @@ def thread_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reply_graph_pagerank(spark: SparkSession, root: str) -> DataFrame:
-    nodes, edges = graphs.author_graph(posts.posts(read_post_messages(spark, root), "author_id", "references"))
+    nodes, edges = graphs.author_graph(_posts(spark, root, "author_id", "references"))
     return graphs.pagerank(nodes, edges)
