@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poststream.functions import text as TX
+from poststream.session import stored
 
 SPLIT_DAY = dt.datetime(2026, 3, 7, tzinfo=dt.timezone.utc)
 
@@ -130,7 +131,7 @@ def near_duplicate_posts(post_table: DataFrame, threshold: float = 0.8, bands: i
     is missed with probability below 1%. Pairs inside a group of identical sets all have
     similarity 1 and are listed as such.
     """
-    sets = shingle_sets(post_table).withColumn("set_id", F.sha2(F.array_join("shingles", "\u0001"), 256))
+    sets = stored(shingle_sets(post_table), "shingles").withColumn("set_id", F.sha2(F.array_join("shingles", "\u0001"), 256))
     members = sets.select("post_id", "set_id")
     distinct_sets = sets.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
     k = bands * rows

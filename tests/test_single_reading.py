@@ -6,7 +6,7 @@ import os
 import pytest
 
 from poststream.operators.posts import posts
-from poststream.plans import graphs
+from poststream.plans import graphs, models
 from tests.helpers import messages, ts
 
 
@@ -29,7 +29,7 @@ def test_a_payload_is_parsed_once_for_all_its_fields(spark, root):
     assert parsers(posts(spark.read.parquet(f"{root}/post_messages.parquet"))) == 2
 
 
-@pytest.mark.parametrize("query", [graphs.thread_roots, graphs.thread_sizes, graphs.reply_graph_pagerank])
+@pytest.mark.parametrize("query", [graphs.thread_roots, graphs.thread_sizes, graphs.reply_graph_pagerank, models.near_duplicate_posts])
 def test_the_result_does_not_parse_the_log_again(spark, root, query):
     found = query(spark, root)
     assert parsers(found) == 0 and found.count() > 0
