token_frequencies_by_lang: count repeated words inside each post

Symptom: The query shuffled about three times as much data as it read: 149 MB written and read for a 0.05 GB message log.
Evidence: 104 of the 149 MB was one exchange of 4.4 million rows, one per post and distinct word, made only to count repeats within a post.
Fix: The words of a post are sorted in its row, where a repeat follows its equal, so occurrences and posts come from one aggregation by language and word.
Effect: at 1 GB of input CPU 632 -> 442 s, shuffle 1.70 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 612 -> 113 MB; at 6 GB of input CPU 2759 -> 1669 s, shuffle 10.19 -> 2.57 GB, spill 4.67 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 755 -> 193 MB; with hot keys, at 1 GB of input CPU 595 -> 500 s, shuffle 1.70 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 612 -> 113 MB.

@@ -207,11 +207,20 @@ def mention_edges_resolved(mentions: DataFrame, directory: DataFrame) -> DataFra
 
 
 def token_frequencies_by_lang(post_table: DataFrame) -> DataFrame:
-    per_post = post_table.filter(F.col("text").isNotNull()).select(
-        "post_id", "lang", F.explode(TX.words(F.col("text"))).alias("token")
-    ).groupBy("post_id", "lang", "token").agg(F.count(F.lit(1)).alias("n"))
-    return per_post.groupBy("lang", "token").agg(
-        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("posts")
+    """Occurrences of each word per language, and the posts that hold it.
+
+    The post table has one row per post, so a word's first place in the sorted words of a row
+    stands for the post. Both counts combine map-side and only words per language are shuffled.
+    """
+    words = post_table.filter(F.col("text").isNotNull()).select(
+        "lang", F.sort_array(TX.words(F.col("text"))).alias("words")
+    )
+    # The outer form keeps a text without words until the next filter. For the inner form Spark adds a
+    # filter on the size of the list, which folds and splits every text a second time.
+    tokens = words.select("lang", "words", F.posexplode_outer("words").alias("i", "token")).filter(F.col("token").isNotNull())
+    repeated = F.get("words", F.col("i") - 1).eqNullSafe(F.col("token"))
+    return tokens.groupBy("lang", "token").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count(F.when(~repeated, True)).alias("posts")
     )
 
 
